@@ -1,0 +1,16 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension table with at most this many rows is shipped to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise leave the
+    strategy to the planner (shuffle join, or AQE's own size-checked broadcast)."""
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
