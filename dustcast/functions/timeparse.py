@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """Midnight of 1970-01-01 as a wall-clock timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 EPOCH_MILLIS = r"^-?\d{9,}$"
@@ -56,14 +61,14 @@ def combine_date_clock(day: Column, minutes: Column) -> Column:
 
 def epoch_to_wall(epoch_seconds: Column | str, tz: Column | str) -> Column:
     """Wall-clock time in zone ``tz`` of an instant given in epoch seconds."""
-    utc = F.timestamp_add("SECOND", _c(epoch_seconds), EPOCH_NTZ)
+    utc = F.timestamp_add("SECOND", _c(epoch_seconds), epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), _c(tz), utc)
 
 
 def wall_to_epoch(wall: Column | str, tz: Column | str) -> Column:
     """Epoch seconds of a wall-clock time read in zone ``tz``."""
     utc = F.convert_timezone(_c(tz), F.lit("UTC"), _c(wall))
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, utc)
+    return F.timestamp_diff("SECOND", epoch_ntz(), utc)
 
 
 def day_epoch_bounds(day: Column | str, tz: Column | str) -> tuple[Column, Column]:
