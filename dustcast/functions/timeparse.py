@@ -34,11 +34,11 @@ def parse_archive_date(text: Column | str) -> Column:
     t = F.trim(_c(text))
     millis = t.try_cast("long")
     return (
-        F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(EPOCH_MILLIS), F.date_add(F.lit("1970-01-01").cast("date"),
                                                  F.floor(millis / F.lit(86_400_000)).cast("int")))
-        .when(t.rlike(DAY_FIRST_2), F.try_to_date(t, F.lit("d/M/yy")))
-        .when(t.rlike(DAY_FIRST_4), F.try_to_date(t, F.lit("d/M/yyyy")))
+        .when(t.rlike(DAY_FIRST_2), F.try_to_date(t, "d/M/yy"))
+        .when(t.rlike(DAY_FIRST_4), F.try_to_date(t, "d/M/yyyy"))
     )
 
 

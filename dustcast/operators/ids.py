@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dustcast.operators.joins import broadcast_if_small
 from dustcast.session import cut_lineage
 
 HASH_BUCKET_CHARS = 4
@@ -49,26 +50,31 @@ def rank_by_hash(df: DataFrame, groups: Sequence[str], seed: int | str, key: str
 
 
 def consecutive_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", start: int = 1,
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order`` (which must be a
-    unique key).  The numbered partitions are checkpointed so counts and rows agree even if a
-    stage is recomputed."""
+                    groups: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order`` (a unique key
+    within each group), restarting for every combination of ``groups``.
+
+    Rows are range-partitioned on ``(*groups, *order)``, so a large group spans several
+    partitions instead of landing in one task.  Each partition numbers its rows in order; a
+    small table with one row per (group, partition) gives the offsets.  The numbered partitions
+    are checkpointed so the counts and the rows agree even if a stage is recomputed.
+    """
     spark = df.sparkSession
+    groups = list(groups)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(n, *groups, *order)
+        .sortWithinPartitions(*groups, *order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
     )
     tagged = cut_lineage(tagged)
-    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    local = F.col("__pos") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    # one row per partition: a size bound fixed by the partition count
+    counts = tagged.groupBy(*groups, "__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "__pid", "__first",
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     return (
-        tagged.join(F.broadcast(offsets), "__pid")
-        .withColumn(id_col, (F.col("__off") + local + F.lit(start)).cast("long"))
-        .drop("__pid", "__pos", "__off")
+        tagged.join(broadcast_if_small(offsets), [*groups, "__pid"])
+        .withColumn(id_col, (F.col("__off") + F.col("__pos") - F.col("__first") + F.lit(start)).cast("long"))
+        .drop("__pid", "__pos", "__off", "__first")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dustcast.plans import readings, reports, samples, training
+from dustcast.plans import ingest, readings, reports, samples, training
 from dustcast.operators.rollup import DAILY_ROLLUP_SQL
 from tests.oracle import duck, mismatches, spark_frame
 
@@ -37,6 +37,24 @@ CASES = {
 }
 
 
+CASES.update({
+    "parse_lab_envelope": (ingest.parse_lab_envelope, ingest.PARSE_LAB_ENVELOPE_SQL, ["response_id", "pos"]),
+    "quarantine_lab_results": (ingest.quarantine_lab_results, ingest.QUARANTINE_LAB_RESULTS_SQL,
+                               ["response_id", "pos", "reason"]),
+    "clean_dust": (ingest.clean_dust, ingest.CLEAN_DUST_SQL, ["sample_id"]),
+    "parse_archive_timestamps": (ingest.parse_archive_timestamps, ingest.PARSE_ARCHIVE_TIMESTAMPS_SQL,
+                                 ["file_name", "row_idx", "date_time"]),
+    "archive_row_order": (ingest.archive_row_order, ingest.ARCHIVE_ROW_ORDER_SQL, ["file_name", "row_idx"]),
+    "clean_weather_archive": (ingest.clean_weather_archive, ingest.CLEAN_WEATHER_ARCHIVE_SQL, ["station_id", "date_time"]),
+    "archive_missing_as_null": (ingest.archive_missing_as_null, ingest.ARCHIVE_MISSING_AS_NULL_SQL,
+                                ["station_id", "date_time"]),
+    "ingest_station_windows": (ingest.ingest_station_windows, ingest.INGEST_STATION_WINDOWS_SQL, ["station_id", "ts"]),
+    "incremental_catch_up": (ingest.incremental_catch_up, ingest.INCREMENTAL_CATCH_UP_SQL, ["station_id", "date_time"]),
+    "merge_api_readings": (ingest.merge_api_readings, ingest.MERGE_API_READINGS_SQL, ["station_id", "date_time"]),
+    "rebuild_weather_table": (ingest.rebuild_weather_table, ingest.REBUILD_WEATHER_TABLE_SQL, ["station_id", "date_time"]),
+})
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_oracle(spark, data_dir, name, scale):
