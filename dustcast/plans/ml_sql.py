@@ -64,21 +64,21 @@ GROUP BY ALL
 """)
 
 ROC_AUC_SQL = training_sql(f"""
-WITH t AS (SELECT target, CAST(wind_speed_avg AS DOUBLE) AS s FROM ({_CUT}) WHERE split = 'test'),
+SELECT * FROM (WITH t AS (SELECT target, CAST(wind_speed_avg AS DOUBLE) AS s FROM ({_CUT}) WHERE split = 'test'),
 p AS (SELECT s FROM t WHERE target = 1), q AS (SELECT s FROM t WHERE target = 0)
 SELECT CASE WHEN (SELECT count(*) FROM p) > 0 AND (SELECT count(*) FROM q) > 0 THEN
          (SELECT sum(CASE WHEN p.s > q.s THEN 1.0 WHEN p.s = q.s THEN 0.5 ELSE 0.0 END) FROM p, q)
          / ((SELECT count(*) FROM p) * (SELECT count(*) FROM q)) END AS auc,
-       (SELECT count(*) FROM p) AS n_pos, (SELECT count(*) FROM q) AS n_neg
+       (SELECT count(*) FROM p) AS n_pos, (SELECT count(*) FROM q) AS n_neg)
 """)
 
 _DIST = " + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in FEATURES)
 
 KNN_CLASSIFY_SQL = training_sql(f"""
-WITH c AS ({_CUT}),
+SELECT * FROM (WITH c AS ({_CUT}),
 tr AS (SELECT * FROM c WHERE split = 'train'), te AS (SELECT * FROM c WHERE split = 'test')
 SELECT a.sample_id, arg_min(b.sample_id, ({_DIST}, b.sample_id)) AS neighbour_id,
        sqrt(min({_DIST})) AS distance,
        CAST(arg_min(b.target, ({_DIST}, b.sample_id)) AS INTEGER) AS prediction
-FROM te a, tr b GROUP BY a.sample_id
+FROM te a, tr b GROUP BY a.sample_id)
 """)
