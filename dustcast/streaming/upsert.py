@@ -1,0 +1,42 @@
+"""Keyed upserts into partitioned Parquet tables, for ``foreachBatch`` sinks.
+
+A micro-batch touches few partitions (months or key buckets).  Only those partitions are read,
+merged with the batch by a keep-latest aggregate, written to a staging folder and swapped in with
+dynamic partition overwrite.  The merge is idempotent, so replaying a batch after a restart
+leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dustcast.operators.dedup import latest_per_key
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # a dynamic partition overwrite leaves no _SUCCESS marker, so look for the folder itself
+    return fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
+
+
+def upsert(batch: DataFrame, table: str, keys: Sequence[str], order: Sequence[str], partition_col: str,
+           staging: str) -> None:
+    """Merge ``batch`` into ``table`` (partitioned by ``partition_col``): per key the row with
+    the greatest ``order`` tuple wins, across stored and incoming rows."""
+    spark = batch.sparkSession
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    rows = batch
+    if table_exists(spark, table):
+        stored = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
+        rows = stored.unionByName(batch.select(*stored.columns))
+    merged = latest_per_key(rows, keys, order)
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table))
