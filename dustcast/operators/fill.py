@@ -19,7 +19,12 @@ SENTINEL = "---"
 def forward_fill_sentinels(df: DataFrame, entity: str, time_col: str, tiebreak: str,
                            columns: Sequence[str], sentinel: str = SENTINEL) -> DataFrame:
     """Replace ``sentinel`` cells of ``columns`` by the previous non-sentinel value of the same
-    ``entity`` in ``(time_col, tiebreak)`` order; leading sentinels become null."""
+    ``entity`` in ``(time_col, tiebreak)`` order; leading sentinels become null.
+
+    One window pass over (entity, day) buckets yields both the running fill and each bucket's
+    last good value; the small per-bucket table carries those values across buckets and is
+    joined back on the bucket key, which the rows are already partitioned by.
+    """
     bucket = "__bucket"
     rows = df.withColumn(bucket, F.to_date(F.col(time_col)))
     order = [F.col(time_col), F.col(tiebreak)]
@@ -27,23 +32,21 @@ def forward_fill_sentinels(df: DataFrame, entity: str, time_col: str, tiebreak:
     def good(c: str):
         return F.when(F.col(c) != F.lit(sentinel), F.col(c))
 
-    # last good value of each column per bucket, then carried across earlier buckets
-    last_in_bucket = rows.groupBy(entity, bucket).agg(
-        *[F.max(F.when(F.col(c) != F.lit(sentinel), F.struct(*order, F.col(c).alias("v"))))
-          .getField("v").alias(c) for c in columns]
+    running = Window.partitionBy(entity, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(entity, bucket).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = rows.select(
+        "*",
+        *[F.last(good(c), ignorenulls=True).over(running).alias(f"__run_{c}") for c in columns],
+        *[F.last(good(c), ignorenulls=True).over(whole).alias(f"__end_{c}") for c in columns],
     )
+    per_bucket = windowed.groupBy(entity, bucket).agg(*[F.first(f"__end_{c}").alias(f"__end_{c}") for c in columns])
     earlier = Window.partitionBy(entity).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_bucket.select(
-        entity, bucket, *[F.last(c, ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in columns]
-    )
-
-    running = Window.partitionBy(entity, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = rows.join(carry, [entity, bucket], "left")
+    carry = per_bucket.select(
+        entity, bucket, *[F.last(f"__end_{c}", ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in columns])
+    filled = windowed.drop(*[f"__end_{c}" for c in columns]).join(carry, [entity, bucket], "left")
     for c in columns:
         filled = filled.withColumn(
-            c,
-            F.when(F.col(c) == F.lit(sentinel),
-                   F.coalesce(F.last(good(c), ignorenulls=True).over(running), F.col(f"__carry_{c}")))
-            .otherwise(F.col(c)),
-        )
-    return filled.drop(bucket, *[f"__carry_{c}" for c in columns])
+            c, F.when(F.col(c) == F.lit(sentinel), F.coalesce(F.col(f"__run_{c}"), F.col(f"__carry_{c}")))
+            .otherwise(F.col(c)))
+    return filled.drop(bucket, *[f"__carry_{c}" for c in columns], *[f"__run_{c}" for c in columns])
