@@ -6,7 +6,7 @@ label, which is the tie rule.  Vectors are then placed in a grid of cubic cells
 and each test row is compared only with train vectors in its own and the adjacent cells
 (3^d cells), an equi-join on the cell key.  A train vector outside that block differs by more
 than ``w`` in some coordinate, so a best candidate within distance ``w`` is the exact nearest
-neighbour.  Rows without such a certified answer move on to a grid four times coarser; the last
+neighbour.  Rows without such a certified answer move on to a grid twice as coarse; the last
 grid covers the whole data range, so every row is answered exactly.
 
 ``approximate=True`` accepts the best candidate of the first grid that offers one, skipping
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.labels import FEATURES
 from dustcast.ml.dataset import cut_dataset
+from dustcast.session import cut_lineage
 
-START_WIDTH = 1.0
-GROWTH = 4.0
+START_WIDTH = 2.0
+GROWTH = 2.0
 
 
 def distinct_train_vectors(train: DataFrame, features=FEATURES, key: str = "sample_id",
@@ -69,15 +70,17 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features=FEATURES, app
         if w > reach:
             break
         w *= GROWTH
-    pending = test.select("sample_id", *features)
+    pending = cut_lineage(test.select("sample_id", *features))
     answered = []
     for width in widths:
         best = _round(pending, vectors, features, width)
-        done = best if approximate else best.where(F.col("d2") <= F.lit(width * width))
-        done = done.cache()
+        # the last grid's adjacent cells hold every train vector, so its best is exact as it is
+        certain = approximate or width == widths[-1]
+        # each round is checkpointed, so plans stay the same size however many rounds run
+        done = cut_lineage(best if certain else best.where(F.col("d2") <= F.lit(width * width)))
         answered.append(done)
-        pending = pending.join(done.select("sample_id"), "sample_id", "left_anti").cache()
-        if pending.count() == 0:
+        pending = cut_lineage(pending.join(done.select("sample_id"), "sample_id", "left_anti"))
+        if pending.isEmpty():
             break
     out = answered[0]
     for more in answered[1:]:

@@ -29,7 +29,10 @@ FOREST_TREES = 100
 PARALLEL_FITS = 8
 
 
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 2_500
+# per-executor memory for split statistics, and node ids cached between levels: deep trees
+# then need far fewer passes over the data
+TREE_MEMORY_MB = 1024
 
 
 def model_input(dataset: DataFrame) -> DataFrame:
@@ -59,18 +62,20 @@ def scored(model, data: DataFrame) -> DataFrame:
 
 def tree(max_depth: int, seed: int = SEED) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=min(max_depth, MAX_ENGINE_DEPTH),
-                                  seed=seed)
+                                  seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def forest(num_trees: int = FOREST_TREES, max_depth: int = MAX_ENGINE_DEPTH, features: str = "sqrt",
            seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
-                                  maxDepth=min(max_depth, MAX_ENGINE_DEPTH), featureSubsetStrategy=features, seed=seed)
+                                  maxDepth=min(max_depth, MAX_ENGINE_DEPTH), featureSubsetStrategy=features, seed=seed,
+                                  maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def boosted(rounds: int = 100, max_depth: int = 3, step: float = 0.1, seed: int = SEED) -> GBTClassifier:
     return GBTClassifier(labelCol="label", featuresCol="features", lossType="logistic", maxIter=rounds,
-                         maxDepth=max_depth, stepSize=step, seed=seed)
+                         maxDepth=max_depth, stepSize=step, seed=seed, maxMemoryInMB=TREE_MEMORY_MB,
+                         cacheNodeIds=True)
 
 
 def fit_in_parallel(tasks, parallelism: int = PARALLEL_FITS) -> list:
@@ -201,7 +206,7 @@ def oob_score(spark: SparkSession, folder: str, trees: int = FOREST_TREES, seed:
         def task():
             est = RandomForestClassifier(labelCol="target", featuresCol="features", numTrees=1, bootstrap=False,
                                          featureSubsetStrategy="sqrt", maxDepth=MAX_ENGINE_DEPTH, seed=seed + t,
-                                         weightCol="weight")
+                                         weightCol="weight", maxMemoryInMB=TREE_MEMORY_MB)
             mine = data.where(F.col("tree") == t)
             model = est.fit(mine.where(F.col("weight") > 0).withColumn("target", F.col("target").cast("double")))
             held_out = mine.where(F.col("weight") == 0).select("sample_id", "target", "features")

@@ -26,8 +26,15 @@ def pearson_pairs(df: DataFrame, xs: Sequence[str], ys: Sequence[str], groups: S
     exist or either side is constant over them.
     """
     pairs = [(x, y) for x in xs for y in ys]
+    # (x, y) and (y, x) share their co-moments: aggregate each unordered pair once
+    index: dict[frozenset, int] = {}
+    for x, y in pairs:
+        index.setdefault(frozenset((x, y)), len(index))
+    unique = {}
+    for x, y in pairs:
+        unique.setdefault(index[frozenset((x, y))], (x, y))
     aggs = []
-    for i, (x, y) in enumerate(pairs):
+    for i, (x, y) in unique.items():
         fy, fx = finite(y), finite(x)
         aggs += [
             F.regr_count(fy, fx).alias(f"n{i}"),
@@ -37,7 +44,8 @@ def pearson_pairs(df: DataFrame, xs: Sequence[str], ys: Sequence[str], groups: S
         ]
     wide = df.groupBy(*groups).agg(*aggs)
     rows = []
-    for i, (x, y) in enumerate(pairs):
+    for x, y in pairs:
+        i = index[frozenset((x, y))]
         r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
         r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
                    F.lit(1.0) if x == y else F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
