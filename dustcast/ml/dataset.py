@@ -33,7 +33,7 @@ def labelled_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=FEATURES).withColumn("target", threshold_label("valor"))
 
 
-def test_quotas(class_sizes: dict[int, int], fraction: Fraction = TEST_FRACTION) -> dict[int, int]:
+def split_quotas(class_sizes: dict[int, int], fraction: Fraction = TEST_FRACTION) -> dict[int, int]:
     """Test rows per class: ``ceil(fraction * n)`` in total, shared by largest remainder of
     ``fraction * n_c`` (ties to the larger class, then the smaller label)."""
     total = math.ceil(fraction * sum(class_sizes.values()))
@@ -49,7 +49,7 @@ def stratified_split(rows: DataFrame, seed: int = SPLIT_SEED, fraction: Fraction
                      label: str = "target", key: str = "sample_id") -> DataFrame:
     """Add ``split`` ('train' / 'test') with exact per-class test quotas."""
     sizes = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(sizes, fraction)
+    quotas = split_quotas(sizes, fraction)
     ranked = rank_by_hash(rows, [label], seed, key, rank_col="__rank")
     limit = F.lit(0)
     for c, q in quotas.items():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dustcast.ml.dataset import stratified_folds, stratified_split, test_quotas
+from dustcast.ml.dataset import stratified_folds, stratified_split, split_quotas
 
 
 def _rows(spark, n_pos, n_neg):
@@ -15,7 +15,7 @@ def _rows(spark, n_pos, n_neg):
 def test_quotas_follow_largest_remainder():
     # 2,711 rows split 70/30 give 814 test rows in total
     sizes = {0: 2245, 1: 466}
-    q = test_quotas(sizes)
+    q = split_quotas(sizes)
     assert sum(q.values()) == 814
     assert q == {0: 674, 1: 140}
 
