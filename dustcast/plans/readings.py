@@ -152,3 +152,31 @@ SELECT * FROM (VALUES
   ('ingested_at', 'timestamp', (SELECT ingested_at FROM c), (SELECT rows FROM c))
 ) AS t(column_name, data_type, non_null, rows)
 """
+
+
+def station_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month with readings: distinct wall times recorded against the number
+    its nominal logging interval implies for the whole month, to find stations that stop or
+    thin out before their gaps distort the daily means."""
+    t = Tables(spark, folder)
+    present = (
+        t.weather_readings.groupBy("station_id", F.trunc(F.to_date("date_time"), "month").alias("month"))
+        .agg(F.count_distinct("date_time").alias("n_readings"))
+    )
+    intervals = broadcast_if_small(t.stations.select("station_id", "interval_min"))
+    minutes = F.datediff(F.add_months("month", 1), F.col("month")) * F.lit(1440)
+    expected = F.floor(minutes / F.col("interval_min")).cast("long")
+    return present.join(intervals, "station_id").select(
+        "station_id", "month", "n_readings", expected.alias("expected"),
+        (F.col("n_readings") / expected).alias("coverage"))
+
+
+STATION_COVERAGE_BY_MONTH_SQL = """
+SELECT r.station_id, r.month, r.n_readings,
+       CAST(floor(date_diff('day', r.month, r.month + INTERVAL 1 MONTH) * 1440 / s.interval_min) AS BIGINT) AS expected,
+       r.n_readings / CAST(floor(date_diff('day', r.month, r.month + INTERVAL 1 MONTH) * 1440 / s.interval_min) AS BIGINT)
+         AS coverage
+FROM (SELECT station_id, CAST(date_trunc('month', date_time) AS DATE) AS month, count(DISTINCT date_time) AS n_readings
+      FROM weather_readings GROUP BY 1, 2) r
+JOIN stations s USING (station_id)
+"""

@@ -20,6 +20,8 @@ CASES = {
     "latest_reading_per_station": (readings.latest_reading_per_station, readings.LATEST_READING_PER_STATION_SQL, ["station_id"]),
     "reading_quality_by_station": (readings.reading_quality_by_station, readings.READING_QUALITY_BY_STATION_SQL, ["station_id"]),
     "profile_readings": (readings.profile_readings, readings.PROFILE_READINGS_SQL, ["column_name"]),
+    "station_coverage_by_month": (readings.station_coverage_by_month, readings.STATION_COVERAGE_BY_MONTH_SQL,
+                                  ["station_id", "month"]),
     "current_dust_samples": (samples.current_dust_samples, samples.CURRENT_DUST_SAMPLES_SQL, ["sample_id"]),
     "distinct_sites": (samples.distinct_sites, samples.DISTINCT_SITES_SQL, ["site"]),
     "unmatched_sample_sites": (samples.unmatched_sample_sites, samples.UNMATCHED_SAMPLE_SITES_SQL, ["name"]),
