@@ -30,11 +30,36 @@ PARALLEL_FITS = 8
 
 
 ROWS_PER_PARTITION = 2_500
-# per-executor memory for split statistics, and node ids cached between levels: deep trees
-# then need far fewer passes over the data
+# memory for split statistics per fit: with more of it, deep trees need far fewer passes over
+# the data
 TREE_MEMORY_MB = 1024
 
 
+def _local_heap_mb() -> int | None:
+    spark = SparkSession.getActiveSession()
+    if spark is None or not spark.sparkContext.master.startswith("local"):
+        return None
+    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024))
+
+
+def parallel_fits() -> int:
+    """How many fits run at once: on a cluster, PARALLEL_FITS; in local mode all fits share one
+    heap, so about one per GB of it."""
+    heap_mb = _local_heap_mb()
+    if heap_mb is None:
+        return PARALLEL_FITS
+    return max(1, min(PARALLEL_FITS, heap_mb // 1024))
+
+
+def tree_memory_mb() -> int:
+    """Split-statistics memory per fit.  On a cluster each executor has its own heap; in local
+    mode every concurrent fit shares the one JVM, so the budget is a slice of that heap."""
+    heap_mb = _local_heap_mb()
+    if heap_mb is None:
+        return TREE_MEMORY_MB
+    return int(max(64, min(TREE_MEMORY_MB, heap_mb // (4 * parallel_fits()))))
+
+
 def model_input(dataset: DataFrame) -> DataFrame:
     """Assembled features, label as double, cached for repeated fits.
 
@@ -62,25 +87,24 @@ def scored(model, data: DataFrame) -> DataFrame:
 
 def tree(max_depth: int, seed: int = SEED) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=min(max_depth, MAX_ENGINE_DEPTH),
-                                  seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
+                                  seed=seed, maxMemoryInMB=tree_memory_mb())
 
 
 def forest(num_trees: int = FOREST_TREES, max_depth: int = MAX_ENGINE_DEPTH, features: str = "sqrt",
            seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                   maxDepth=min(max_depth, MAX_ENGINE_DEPTH), featureSubsetStrategy=features, seed=seed,
-                                  maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
+                                  maxMemoryInMB=tree_memory_mb())
 
 
 def boosted(rounds: int = 100, max_depth: int = 3, step: float = 0.1, seed: int = SEED) -> GBTClassifier:
     return GBTClassifier(labelCol="label", featuresCol="features", lossType="logistic", maxIter=rounds,
-                         maxDepth=max_depth, stepSize=step, seed=seed, maxMemoryInMB=TREE_MEMORY_MB,
-                         cacheNodeIds=True)
+                         maxDepth=max_depth, stepSize=step, seed=seed, maxMemoryInMB=tree_memory_mb())
 
 
-def fit_in_parallel(tasks, parallelism: int = PARALLEL_FITS) -> list:
+def fit_in_parallel(tasks, parallelism: int | None = None) -> list:
     """Run independent fits concurrently; each submits its own Spark jobs."""
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or parallel_fits()) as pool:
         return list(pool.map(lambda task: task(), tasks))
 
 
@@ -206,7 +230,7 @@ def oob_score(spark: SparkSession, folder: str, trees: int = FOREST_TREES, seed:
         def task():
             est = RandomForestClassifier(labelCol="target", featuresCol="features", numTrees=1, bootstrap=False,
                                          featureSubsetStrategy="sqrt", maxDepth=MAX_ENGINE_DEPTH, seed=seed + t,
-                                         weightCol="weight", maxMemoryInMB=TREE_MEMORY_MB)
+                                         weightCol="weight", maxMemoryInMB=tree_memory_mb())
             mine = data.where(F.col("tree") == t)
             model = est.fit(mine.where(F.col("weight") > 0).withColumn("target", F.col("target").cast("double")))
             held_out = mine.where(F.col("weight") == 0).select("sample_id", "target", "features")
