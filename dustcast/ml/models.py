@@ -91,10 +91,12 @@ def tree(max_depth: int, seed: int = SEED) -> DecisionTreeClassifier:
 
 
 def forest(num_trees: int = FOREST_TREES, max_depth: int = MAX_ENGINE_DEPTH, features: str = "sqrt",
-           seed: int = SEED) -> RandomForestClassifier:
+           seed: int = SEED, cache_node_ids: bool = False) -> RandomForestClassifier:
+    """MLlib forest.  ``cache_node_ids`` speeds up a single deep fit; long searches leave it off
+    to keep driver memory flat across hundreds of fits."""
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                   maxDepth=min(max_depth, MAX_ENGINE_DEPTH), featureSubsetStrategy=features, seed=seed,
-                                  maxMemoryInMB=tree_memory_mb())
+                                  maxMemoryInMB=tree_memory_mb(), cacheNodeIds=cache_node_ids)
 
 
 def boosted(rounds: int = 100, max_depth: int = 3, step: float = 0.1, seed: int = SEED) -> GBTClassifier:
@@ -118,7 +120,7 @@ def decision_tree(spark: SparkSession, folder: str, max_depth: int = 3) -> DataF
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """100 trees with square-root feature sampling, fit on train rows, scoring every row."""
     data = model_input(prepare_dataset(spark, folder))
-    model = forest().fit(train_rows(data))
+    model = forest(cache_node_ids=True).fit(train_rows(data))
     return scored(model, data).select("sample_id", "split", "prediction", "p1")
 
 
@@ -143,7 +145,7 @@ def importance_table(spark: SparkSession, importances) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The five features ranked by impurity importance in the 100-tree forest."""
     data = model_input(prepare_dataset(spark, folder))
-    model = forest().fit(train_rows(data))
+    model = forest(cache_node_ids=True).fit(train_rows(data))
     return importance_table(spark, model.featureImportances)
 
 
