@@ -7,10 +7,7 @@ Groups that fail either step drop out before any full text is hashed:
 2. among shared lengths, count rows per (length, prefix hash),
 3. hash the full text of rows in groups that are still shared, and group by that hash.
 
-Step 3 recognises its rows by a bitmap of the surviving groups.  The bitmap has a fixed size, so
-it can be broadcast whatever the size of the corpus, and the texts themselves are never
-shuffled.  On a corpus so large that the bitmap fills up, more texts are hashed than needed; the
-result stays exact.
+Step 3 recognises its rows where they are read (see ``membership``), so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,24 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustcast.llm.membership import key_bitmap, probably_in
 from dustcast.llm.text import one_spaced, read_table
 from dustcast.session import stored
 
 PREFIX_CHARS = 256
-# Bits of the bitmap: at most 256 rows of 4 KB.
-BITMAP_BITS = 1 << 23
 
 
 def _shared(keys: DataFrame, *columns: str) -> DataFrame:
     return keys.groupBy(*columns).agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def _bit_is_set(bitmap: Column, position: Column) -> Column:
-    byte = F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    return F.getbit(value, (position % 8).cast("int")) == 1
-
-
 def duplicate_groups(docs: DataFrame, text: Column, id_col: str = "doc_id",
                      prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Groups of at least two rows with equal ``text``: (text_sha256, keep_id, group_size).
@@ -44,23 +34,16 @@ def duplicate_groups(docs: DataFrame, text: Column, id_col: str = "doc_id",
     texts form one group; repeated rows count once each.  An empty table gives no groups.  Other
     columns of ``docs`` are not read, whatever their names.
     """
-    text = F.coalesce(text, F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    shape = [F.length("text").alias("length"), F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix")]
-    keys = stored(rows.select(*shape).groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")), "text-shapes")
-    candidates = _shared(keys.join(_shared(keys, "length").select("length"), "length", "left_semi"),
-                         "length", "prefix")
-
-    slot = F.pmod(F.xxhash64("length", "prefix"), F.lit(BITMAP_BITS)) + 1
-    bitmap = (candidates.select(slot.alias("slot"))
-              .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    surviving = (rows.select("id", "text", *shape)
-                 .select("id", "text", slot.alias("slot"))
-                 .withColumn("bucket", F.bitmap_bucket_number("slot"))
-                 .join(F.broadcast(bitmap), "bucket")
-                 .where(_bit_is_set(F.col("bits"), F.bitmap_bit_position("slot"))))
-    return (surviving.groupBy(F.sha2("text", 256).alias("text_sha256"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = rows.select("id", "text", F.length("text").alias("length"),
+                       F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix"))
+    shapes = stored(rows.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")), "text-shapes")
+    same_length = shapes.join(_shared(shapes, "length").select("length"), "length", "left_semi")
+    surviving = _shared(same_length, "length", "prefix")
+
+    shape = F.xxhash64("length", "prefix")
+    return (probably_in(rows, shape, key_bitmap(surviving, shape))
+            .groupBy(F.sha2("text", 256).alias("text_sha256"))
             .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
             .where("group_size > 1"))
 
@@ -74,9 +57,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     text = one_spaced(F.col("text"))
     groups = stored(duplicate_groups(docs, text), "duplicate-groups")
     digests = docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"))
+    keep = F.coalesce("keep_id", "doc_id")
     return (digests.join(groups, "text_sha256", "left")
-            .select("doc_id",
-                    F.coalesce("keep_id", "doc_id").alias("keep_id"),
+            .select("doc_id", keep.alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (F.col("doc_id") == F.coalesce("keep_id", "doc_id")).alias("kept"),
-                    "text_sha256"))
+                    (F.col("doc_id") == keep).alias("kept"), "text_sha256"))

@@ -1,0 +1,35 @@
+"""Recognising rows of a large table by a small one, without a shuffle of the large one.
+
+The keys of the small table set bits in a bitmap of fixed size.  It is broadcast, however many
+keys there are, and rows whose bit is not set are left out where they are read.  A few rows pass
+by chance, more as the bitmap fills up, so an exact join or grouping has to follow.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# At most 256 rows of 4 KB.
+BITMAP_BITS = 1 << 23
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(key, F.lit(BITMAP_BITS)) + 1
+
+
+def key_bitmap(keys: DataFrame, key: Column) -> DataFrame:
+    """Bitmap of the 64-bit hashes ``key`` over the rows of ``keys``."""
+    return (keys.select(_slot(key).alias("slot"))
+            .groupBy(F.bitmap_bucket_number("slot").alias("__bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__bits")))
+
+
+def probably_in(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``bitmap``, and a few more; rows with a null key are not."""
+    position = F.bitmap_bit_position("__slot")
+    byte = F.conv(F.hex(F.substring("__bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("__slot", _slot(key)).withColumn("__bucket", F.bitmap_bucket_number("__slot"))
+            .join(F.broadcast(bitmap), "__bucket")
+            .where(F.getbit(byte, (position % 8).cast("int")) == 1)
+            .drop("__slot", "__bucket", "__bits"))
