@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustcast.llm.membership import key_bitmap, probably_in
+from dustcast.llm.membership import join_few, key_bitmap, probably_in
 from dustcast.llm.text import read_table
 from dustcast.session import stored
 
@@ -68,8 +68,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", lines_per_chu
     not remove each other's lines.  Chunks of blank lines stay.  An empty table gives an empty
     result.  Columns other than the id and ``text`` are not read, whatever their names.
     """
-    repeated = repeated_lines(docs, id_col, lines_per_chunk, min_lines)
-    lines = docs.select(F.col(id_col).alias("id"), _lines(F.col("text")).alias("lines")).join(repeated, "id", "left")
+    repeated = stored(repeated_lines(docs, id_col, lines_per_chunk, min_lines), "repeated-lines")
+    texts = join_few(docs.select(F.col(id_col).alias("id"), "text"), repeated, "id")
+    lines = texts.select("id", _lines(F.col("text")).alias("lines"), "repeated")
     within = lambda i: F.exists("repeated", lambda x: (i >= x["first"]) & (i < x["first"] + x["n_lines"]))
     kept = F.when(F.col("repeated").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, i: ~within(i)))
     return (lines.withColumn("kept", kept)

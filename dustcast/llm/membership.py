@@ -25,11 +25,25 @@ def key_bitmap(keys: DataFrame, key: Column) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__bits")))
 
 
-def probably_in(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is in ``bitmap``, and a few more; rows with a null key are not."""
+def _flagged(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
     position = F.bitmap_bit_position("__slot")
     byte = F.conv(F.hex(F.substring("__bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (position % 8).cast("int")) == 1
     return (rows.withColumn("__slot", _slot(key)).withColumn("__bucket", F.bitmap_bucket_number("__slot"))
-            .join(F.broadcast(bitmap), "__bucket")
-            .where(F.getbit(byte, (position % 8).cast("int")) == 1)
+            .join(F.broadcast(bitmap), "__bucket", "left")
+            .withColumn("__found", F.coalesce(found, F.lit(False)))
             .drop("__slot", "__bucket", "__bits"))
+
+
+def probably_in(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``bitmap``, and a few more; rows with a null key are not."""
+    return _flagged(rows, key, bitmap).where("__found").drop("__found")
+
+
+def join_few(rows: DataFrame, few: DataFrame, on: str) -> DataFrame:
+    """Left join of ``rows`` with ``few``, which has no more than one row for most keys and none
+    for many: rows that cannot have a match are not shuffled."""
+    flagged = _flagged(rows, F.xxhash64(on), key_bitmap(few, F.xxhash64(on)))
+    without = flagged.where(~F.col("__found")).drop("__found")
+    added = {f.name: F.lit(None).cast(f.dataType) for f in few.schema if f.name != on}
+    return flagged.where("__found").drop("__found").join(few, on, "left").unionByName(without.withColumns(added))
