@@ -62,21 +62,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", lines_per_chunk: int
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", lines_per_chunk: int = LINES_PER_CHUNK,
                           min_lines: int = MIN_LINES) -> DataFrame:
-    """(id, n_lines, n_removed, text): every document without the chunks that occur before.
+    """``docs`` without the chunks that occur before; all columns but ``text`` stay as they are.
 
-    Null text counts as empty.  Rows that share an id count as one document, so repeated rows do
-    not remove each other's lines.  Chunks of blank lines stay.  An empty table gives an empty
-    result.  Columns other than the id and ``text`` are not read, whatever their names.
+    Rows that share an id count as one document, so repeated rows do not remove each other's
+    lines.  Null and empty texts and blank lines stay.  An empty table gives an empty result.
     """
-    repeated = stored(repeated_lines(docs, id_col, lines_per_chunk, min_lines), "repeated-lines")
-    texts = join_few(docs.select(F.col(id_col).alias("id"), "text"), repeated, "id")
-    lines = texts.select("id", _lines(F.col("text")).alias("lines"), "repeated")
-    within = lambda i: F.exists("repeated", lambda x: (i >= x["first"]) & (i < x["first"] + x["n_lines"]))
-    kept = F.when(F.col("repeated").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, i: ~within(i)))
-    return (lines.withColumn("kept", kept)
-            .select(F.col("id").alias(id_col), F.size("lines").alias("n_lines"),
-                    (F.size("lines") - F.size("kept")).alias("n_removed"), F.array_join("kept", "\n").alias("text")))
+    repeated = stored(repeated_lines(docs, id_col, lines_per_chunk, min_lines)
+                      .select(F.col("id").alias(id_col), F.col("repeated").alias("__repeated")), "repeated-lines")
+    within = lambda i: F.exists("__repeated", lambda x: (i >= x["first"]) & (i < x["first"] + x["n_lines"]))
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda _, i: ~within(i)), "\n")
+    text = F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(kept)
+    return join_few(docs, repeated, id_col).withColumn("text", text).select(docs.columns)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return remove_repeated_lines(read_table(spark, folder, "documents"))
+    """Every document's text without the multi-line passages that occur in earlier documents."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

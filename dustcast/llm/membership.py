@@ -47,3 +47,9 @@ def join_few(rows: DataFrame, few: DataFrame, on: str) -> DataFrame:
     without = flagged.where(~F.col("__found")).drop("__found")
     added = {f.name: F.lit(None).cast(f.dataType) for f in few.schema if f.name != on}
     return flagged.where("__found").drop("__found").join(few, on, "left").unionByName(without.withColumns(added))
+
+
+def without_few(rows: DataFrame, few: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is not in ``few``; most rows are not shuffled."""
+    marked = few.select(on).distinct().withColumn("__listed", F.lit(True))
+    return join_few(rows, marked, on).where(F.col("__listed").isNull()).drop("__listed")

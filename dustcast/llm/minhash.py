@@ -5,7 +5,7 @@ coordinate with a probability equal to their similarity.  Texts are posted under
 (coordinate, value) pairs and collisions are counted:
 
 * texts with equal sets form a class at once, and only one of them is posted;
-* a pair has to agree in ``MATCHES`` coordinates, so it shares at least one of the rarest pairs of
+* a pair has to agree in a number of coordinates (see ``least_matches``), so it shares at least one of the rarest pairs of
   either text, and only that prefix is posted.  Values that many texts share, such as those from
   a common passage, are skipped this way;
 * texts that agree often enough end up in one candidate cluster, within which the full shingle
@@ -18,6 +18,7 @@ in blocks (see ``cells``).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,22 @@ from dustcast.session import stored
 
 SHINGLE = 5
 COORDINATES = 32
-# A pair at similarity 0.85 agrees in fewer coordinates with probability 3e-6.
-MATCHES = 17
+# Share of pairs just at the wanted similarity that may be missed.
+MISSED = 1e-5
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_matches(percent: int, missed: float = MISSED) -> int:
+    """The highest number of equal coordinates that pairs at a similarity of ``percent`` fall short
+    of with a probability of at most ``missed``."""
+    p, below = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        below += comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+        if below > missed:
+            return max(1, n)
+    return COORDINATES
+
+
 def signatures(docs: DataFrame, id_col: str = "doc_id", shingle: int = SHINGLE) -> DataFrame:
     """(id, n_shingles, set_a, set_b, signature): ``set_a`` and ``set_b`` identify the set."""
 
@@ -125,8 +137,7 @@ def _similar(percent: int) -> Callable:
     return compare
 
 
-def link_similar(docs: DataFrame, id_col: str = "doc_id", percent: int = 80, shingle: int = SHINGLE,
-                 matches: int = MATCHES) -> DataFrame:
+def link_similar(docs: DataFrame, id_col: str = "doc_id", percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
     """(id, n_shingles, component_id): near-duplicate groups of all texts.
 
     Texts are linked when their sets of distinct lower-case shingles overlap by at least
@@ -135,6 +146,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", percent: int = 80, shi
     shingles and are linked with nothing.  Rows that share an id count as one text.  An empty table gives an
     empty result.  Columns other than the id and ``text`` are not read.
     """
+    matches = least_matches(percent)
     signed = stored(signatures(docs, id_col, shingle), "signatures")
     some = signed.where("n_shingles > 0")
     classes = stored(some.groupBy("set_a", "set_b").agg(F.min("id").alias("first_id")), "equal-sets")

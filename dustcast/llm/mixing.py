@@ -27,7 +27,7 @@ SEED = 20
 
 def plausible_words(text: Column, words: Column) -> Column:
     """Quality weight: 1 for a mean word length of 3 to 10 characters, as in prose, else 1/4."""
-    mean = F.length(text) / words - 1
+    mean = F.try_divide(F.length(text), words) - 1
     return F.when(mean.between(3, 10), 1.0).otherwise(0.25)
 
 
