@@ -8,13 +8,15 @@ and the words around it hold the whole run.
 * Passages that are equal around an anchor, the bulk of all copies, are settled by grouping.
 * Passages that share an anchor but differ around it form a reference shard.  They are streamed
   in order of their documents through a suffix automaton of those before them; its matching
-  lengths give the maximal spans that occur there.
+  lengths give the maximal spans that occur there.  Stretches that no other passage can share are
+  left out first.
 
 A shard goes to the one task that needs it; a broadcast would grow with the corpus.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -31,6 +33,8 @@ from dustcast.llm.text import read_table
 from dustcast.session import stored
 
 RUN = 50
+# Passages that one half of a shard holds at most.
+SHARD = 20_000
 _BASE = 0xD6E8FEB86659FD93
 
 
@@ -102,26 +106,43 @@ def _passages(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInArrow(cut, "anchor long, n long, id long, passage struct<start: int, words: binary>"))
 
 
+def _shared_stretches(passages: list[list[bytes]], run: int) -> list[list[tuple[int, int]]]:
+    """Per passage, the (start, end) of stretches of at least ``run`` words whose word pairs all
+    occur in other passages too; no run in common lies outside of them."""
+    pairs = [list(zip(words, words[1:])) for words in passages]
+    often = Counter(pair for own in pairs for pair in set(own))
+    stretches = []
+    for words, own in zip(passages, pairs):
+        breaks = [-1, *(i for i, pair in enumerate(own) if often[pair] == 1), len(own)]
+        stretches.append([(a + 1, b + 1) for a, b in zip(breaks, breaks[1:]) if b - a >= run])
+    return stretches
+
+
 def _matches(run: int):
     """For each shard, the spans of its passages that occur in documents with smaller ids."""
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, passages in runs(batches):
+            texts = [p["words"].split(b" ") for p in passages]
+            stretches = _shared_stretches(texts, run)
+            rows = [(i, p["start"] + a, words[a:b]) for i, p, words, own in zip(ids, passages, texts, stretches) for a, b in own]
             reference, found = SuffixAutomaton(), []
-            for doc_id, rows in groupby(zip(ids, passages), key=lambda row: row[0]):
-                own = [(p["start"], p["words"].split(b" ")) for _, p in rows]
-                for start, words in own:
-                    open_from = open_to = -1
+            for doc_id, own in groupby(rows, key=lambda row: row[0]):
+                new = []
+                for _, start, words in own:
+                    end = -1  # of the span that is open
+                    length = 0
                     for i, length in enumerate(reference.matching_lengths(words), 1):
-                        if length >= run:
-                            if i - length > open_to:
-                                if open_to > 0:
-                                    found.append((doc_id, start + open_from, open_to - open_from))
-                                open_from = i - length
-                            open_from, open_to = min(open_from, i - length), i
-                    if open_to > 0:
-                        found.append((doc_id, start + open_from, open_to - open_from))
-                for _, words in own:
+                        if length < run:
+                            continue
+                        if i - length > end:
+                            found.append([doc_id, start + i - length, length])
+                        else:
+                            found[-1][2] += i - end
+                        end = i
+                    if length < len(words):
+                        new.append(words)
+                for words in new:
                     reference.add(words)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))],
@@ -144,7 +165,7 @@ def repeated_spans(docs: DataFrame, run: int = RUN) -> DataFrame:
     copies = candidates.join(passages, same).where("first_id < id").select("id", "start", "length")
     differing = stored(candidates.join(passages.join(shards, "anchor"), same).where("first_id = id")
                        .select("id", "anchor", "n", "start", "length"), "differing-passages")
-    partly = in_cells(_passages(docs, differing), "anchor", "passage").mapInArrow(_matches(run), "id long, start int, length int")
+    partly = in_cells(_passages(docs, differing), "anchor", "passage", SHARD).mapInArrow(_matches(run), "id long, start int, length int")
     return copies.unionByName(partly).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 
