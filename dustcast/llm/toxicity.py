@@ -76,9 +76,9 @@ def choose_landmarks(texts: list[tuple[set[str], bool]]) -> list[str]:
     the longest.
     """
     beginnings = lambda words: {"^" + w[:n] for w in words for n in BEGINNINGS if len(w) >= n}
-    toxic = [beginnings(words) for words, label in texts if label]
+    toxic = [words for words, label in texts if label]
     clean = [words for words, label in texts if not label]
-    often = {b: n for b, n in Counter(b for t in toxic for b in t).items() if n >= max(5, len(toxic) / 50)}
+    often = {b: n for b, n in Counter(b for words in toxic for b in beginnings(words)).items() if n >= max(5, len(toxic) / 50)}
     elsewhere = Counter(b for words in clean for b in beginnings(words) if b in often)
     share = {b: (n / len(toxic), elsewhere[b] / max(1, len(clean))) for b, n in often.items()}
     ranked = sorted((b for b, (t, c) in share.items() if t >= 10 * c),
