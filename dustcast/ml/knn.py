@@ -61,9 +61,9 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features=FEATURES, app
                        start_width: float = START_WIDTH) -> DataFrame:
     """For every test row: the nearest train row (Euclidean, unscaled), its distance and label."""
     vectors = distinct_train_vectors(train, features).cache()
-    span = vectors.agg(*[(F.max(f) - F.min(f)).alias(f) for f in features]).first()
-    qspan = test.agg(*[(F.max(f) - F.min(f)).alias(f) for f in features]).first()
-    reach = max([float(span[f] or 0.0) + float(qspan[f] or 0.0) for f in features] + [start_width])
+    both = vectors.select(*features).unionByName(test.select(*features))  # the sides may lie far apart
+    span = both.agg(*[(F.max(f) - F.min(f)).alias(f) for f in features]).first()
+    reach = max([float(span[f] or 0.0) for f in features] + [start_width])
     widths, w = [], start_width
     while True:
         widths.append(w)

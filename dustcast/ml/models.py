@@ -34,6 +34,9 @@ ROWS_PER_PARTITION = 2_500
 # the data
 TREE_MEMORY_MB = 1024
 
+# Split points that a single tree tries for a feature; its memory grows with them.
+MAX_BINS = 20_000
+
 
 def _local_heap_mb() -> int | None:
     spark = SparkSession.getActiveSession()
@@ -68,7 +71,8 @@ def model_input(dataset: DataFrame) -> DataFrame:
     """
     out = assemble(dataset).withColumn("label", F.col("target").cast("double"))
     n = out.count()
-    return out.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).cache()
+    # the same rows always lie in the same places, so that seeded fits do not depend on the layout of the input
+    return out.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)), "sample_id").sortWithinPartitions("sample_id").cache()
 
 
 def train_rows(data: DataFrame) -> DataFrame:
@@ -110,11 +114,18 @@ def fit_in_parallel(tasks, parallelism: int | None = None) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
+def bins_for(train: DataFrame, most: int = MAX_BINS) -> int:
+    """Enough bins for a split between any two values of a feature, up to ``most``; beyond that,
+    splits fall between quantiles."""
+    distinct = train.agg(*[F.countDistinct(f).alias(f) for f in FEATURES]).first()
+    return max(32, min(most, max(distinct) + 1))
+
+
 def decision_tree(spark: SparkSession, folder: str, max_depth: int = 3) -> DataFrame:
     """A depth-limited classification tree fit on train rows, predicting every row."""
     data = model_input(prepare_dataset(spark, folder))
-    model = tree(max_depth).fit(train_rows(data))
-    return scored(model, data).select("sample_id", "split", "target", "prediction")
+    learner = tree(max_depth).setMaxBins(bins_for(train_rows(data)))
+    return scored(learner.fit(train_rows(data)), data).select("sample_id", "split", "target", "prediction")
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,8 +253,8 @@ def oob_score(spark: SparkSession, folder: str, trees: int = FOREST_TREES, seed:
 
     fit_in_parallel([run(t) for t in range(trees)])
     votes = data.sparkSession.read.parquet(out)
-    per_row = votes.groupBy("sample_id", "target").agg(F.avg("p1").alias("p1"))
+    per_row = votes.groupBy("sample_id", "target").agg(F.avg((F.col("p1") > 0.5).cast("double")).alias("share"))
     result = per_row.agg(
         F.count(F.lit(1)).alias("scored"),
-        F.avg(((F.col("p1") > 0.5).cast("int") == F.col("target")).cast("double")).alias("oob_accuracy"))
+        F.avg(((F.col("share") > 0.5).cast("int") == F.col("target")).cast("double")).alias("oob_accuracy"))
     return result.select("oob_accuracy", "scored")

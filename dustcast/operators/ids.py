@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustcast.operators.joins import broadcast_if_small
 from dustcast.session import cut_lineage
 
 HASH_BUCKET_CHARS = 4
@@ -74,7 +73,7 @@ def consecutive_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", sta
     offsets = counts.select(*groups, "__pid", "__first",
                             F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     return (
-        tagged.join(broadcast_if_small(offsets), [*groups, "__pid"])
+        tagged.join(offsets, [*groups, "__pid"])
         .withColumn(id_col, (F.col("__off") + F.col("__pos") - F.col("__first") + F.lit(start)).cast("long"))
         .drop("__pid", "__pos", "__off", "__first")
     )

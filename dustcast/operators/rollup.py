@@ -19,7 +19,11 @@ def daily_rollup(readings: DataFrame, deduplicate: bool = True) -> DataFrame:
     Partial aggregation runs before the shuffle, so only one buffer per station-day and task
     crosses the network.
     """
-    rows = dedup_readings(readings) if deduplicate else readings
+    measures = ["temp_out", "hum_out", "rainfall_mm", "wind_speed_avg", "wind_speed_hi"]
+    if deduplicate:  # only what the deduplication and the means need is read
+        rows = dedup_readings(readings.select("station_id", "date_time", *measures, "ingested_at", "reading_id"))
+    else:
+        rows = readings
     return (
         rows.groupBy("station_id", F.to_date("date_time").alias("day"))
         .agg(

@@ -110,6 +110,8 @@ def catch_up_rows(stored: DataFrame, windows: DataFrame, stations: DataFrame, as
     ranges = _fetch_range(stations, stored, start, as_of).drop("tz")
     day = F.to_date("date_time")
     wanted = incoming.join(ranges, "station_id").where((day >= F.col("lo")) & (day <= F.col("hi")))
+    # two instants of an autumn clock change share a wall time: the later one stays
+    wanted = latest_per_key(wanted, ["station_id", "date_time"], ["ts"])
     fresh = wanted.join(stored.select("station_id", "date_time"), ["station_id", "date_time"], "left_anti")
     return fresh.select("station_id", "date_time", *MEASURES)
 
@@ -125,9 +127,9 @@ def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert: one row per (station_id, date_time) of either side; incoming values replace
     stored ones and mark the row 'api'.  Written as a union and a keep-latest aggregate (one
     shuffle) instead of a full outer join; applying it twice changes nothing."""
-    s = dedup_readings(stored).select("station_id", "date_time", *MEASURES, "source", F.lit(0).alias("__prio"))
-    i = incoming.select("station_id", "date_time", *MEASURES, F.lit("api").alias("source"), F.lit(1).alias("__prio"))
-    return latest_per_key(s.unionByName(i), ["station_id", "date_time"], ["__prio"]).drop("__prio")
+    s = dedup_readings(stored).select("station_id", "date_time", *MEASURES, "source", F.lit(0).alias("__prio"), F.lit(0).cast("long").alias("ts"))
+    i = incoming.select("station_id", "date_time", *MEASURES, F.lit("api").alias("source"), F.lit(1).alias("__prio"), "ts")
+    return latest_per_key(s.unionByName(i), ["station_id", "date_time"], ["__prio", "ts"]).drop("__prio", "ts")
 
 
 def merge_api_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,10 +143,10 @@ def rebuild_rows(archive_rows: DataFrame, windows: DataFrame, stations: DataFram
     """The full readings table: archive before ``cutoff``, API from it on (API wins a clash),
     numbered 1..n by station and time."""
     old = archive.clean(archive_rows, cutoff).select("station_id", "date_time", *MEASURES,
-                                                     F.lit("archive").alias("source"), F.lit(0).alias("__prio"))
+                                                     F.lit("archive").alias("source"), F.lit(0).alias("__prio"), F.lit(0).cast("long").alias("ts"))
     new = station_api.ingest(windows, stations).where(F.col("date_time") >= F.lit(cutoff).cast("timestamp_ntz"))
-    new = new.select("station_id", "date_time", *MEASURES, F.lit("api").alias("source"), F.lit(1).alias("__prio"))
-    rows = latest_per_key(old.unionByName(new), ["station_id", "date_time"], ["__prio"]).drop("__prio")
+    new = new.select("station_id", "date_time", *MEASURES, F.lit("api").alias("source"), F.lit(1).alias("__prio"), "ts")
+    rows = latest_per_key(old.unionByName(new), ["station_id", "date_time"], ["__prio", "ts"]).drop("__prio", "ts")
     return consecutive_ids(rows, ["station_id", "date_time"], id_col="reading_id").select(*READINGS_TABLE_COLUMNS)
 
 

@@ -13,7 +13,6 @@ from dustcast.functions.names import normalize_site
 from dustcast.ml import models as M
 from dustcast.ml.dataset import assemble
 from dustcast.operators.dedup import current_samples
-from dustcast.operators.joins import broadcast_if_small
 from dustcast.operators.rollup import daily_rollup
 from dustcast.plans.training import training_rows
 from dustcast.session import scratch_path
@@ -55,8 +54,8 @@ def unsampled_days(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     hi = F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
     readings = t.weather_readings.where((F.col("date_time") >= lo) & (F.col("date_time") < hi))
     daily = daily_rollup(readings).dropna(subset=FEATURES)
-    sites = broadcast_if_small(t.sites.where(F.col("station_id").isNotNull()).select(
-        "sitio", "station_id", normalize_site("sitio").alias("site_key")))
+    sites = t.sites.where(F.col("station_id").isNotNull()).select(
+        "sitio", "station_id", normalize_site("sitio").alias("site_key"))
     sampled = current_samples(t.dust_samples).where(F.col("sitio").isNotNull() & F.col("fecha").isNotNull()).select(
         normalize_site("sitio").alias("site_key"), F.col("fecha").alias("day")).distinct()
     return daily.join(sites, "station_id").join(sampled, ["site_key", "day"], "left_anti")

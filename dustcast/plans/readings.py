@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.timeparse import wall_to_epoch
 from dustcast.operators import dedup as dd
-from dustcast.operators.joins import broadcast_if_small
 from dustcast.operators.rollup import DAILY_COLUMNS, daily_rollup as rollup
 from dustcast.operators.stats import profile
 from dustcast.sources.tables import Tables
@@ -52,7 +51,7 @@ def profile_readings(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lag_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """How long API readings take to reach the table, per station (repeats included)."""
     t = Tables(spark, folder)
-    stations = broadcast_if_small(t.stations.select("station_id", "tz"))
+    stations = t.stations.select("station_id", "tz")
     api = t.weather_readings.where(F.col("source") == "api").join(stations, "station_id")
     lag = F.unix_seconds("ingested_at") - wall_to_epoch("date_time", "tz")
     return (
@@ -68,9 +67,10 @@ def ingest_lag_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_reading_per_station(spark: SparkSession, folder: str) -> DataFrame:
-    """The most recent deduplicated reading of every station."""
-    r = dd.dedup_readings(Tables(spark, folder).weather_readings).select("station_id", "date_time", *MEASURES)
-    return dd.latest_per_key(r, ["station_id"], ["date_time"])
+    """The most recent reading of every station, in its latest load; each task passes on one row
+    per station."""
+    r = Tables(spark, folder).weather_readings.select("station_id", "date_time", *MEASURES, "ingested_at", "reading_id")
+    return dd.latest_per_key(r, ["station_id"], ["date_time", "ingested_at", "reading_id"]).drop("ingested_at", "reading_id")
 
 
 def reading_quality_by_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def station_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
         t.weather_readings.groupBy("station_id", F.trunc(F.to_date("date_time"), "month").alias("month"))
         .agg(F.count_distinct("date_time").alias("n_readings"))
     )
-    intervals = broadcast_if_small(t.stations.select("station_id", "interval_min"))
+    intervals = t.stations.select("station_id", "interval_min")
     minutes = F.datediff(F.add_months("month", 1), F.col("month")) * F.lit(1440)
     expected = F.floor(minutes / F.col("interval_min")).cast("long")
     return present.join(intervals, "station_id").select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.names import NORMALIZE_SITE_SQL, normalize_site
 from dustcast.operators.dedup import CURRENT_SAMPLES_SQL, current_samples
-from dustcast.operators.joins import broadcast_if_small
 from dustcast.sources.tables import Tables
 
 MIN_SAMPLES_PER_MONTH = 3
@@ -36,7 +35,7 @@ def unmatched_sample_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Sample site names (normalised) that match no known site, with their row counts."""
     t = Tables(spark, folder)
     names = t.dust_samples.groupBy(normalize_site("sitio").alias("name")).agg(F.count(F.lit(1)).alias("n_rows"))
-    known = broadcast_if_small(t.sites.select(normalize_site("sitio").alias("name")).distinct())
+    known = t.sites.select(normalize_site("sitio").alias("name")).distinct()
     return names.join(known, "name", "left_anti")
 
 
@@ -58,7 +57,7 @@ def sites_below_sampling_rate(spark: SparkSession, folder: str,
     """Site-months, between each site's first and last sampled month, with fewer than
     ``minimum`` samples (months without any sample included)."""
     t = Tables(spark, folder)
-    names = broadcast_if_small(site_names(t.sites))
+    names = site_names(t.sites)
     s = current_samples(t.dust_samples).where(F.col("fecha").isNotNull())
     counts = (
         s.join(names, normalize_site("sitio") == F.col("site_key"))

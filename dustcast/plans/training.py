@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.names import NORMALIZE_SITE_SQL, normalize_site
 from dustcast.operators.dedup import CURRENT_SAMPLES_SQL, current_samples
-from dustcast.operators.joins import broadcast_if_small
 from dustcast.operators.rollup import DAILY_ROLLUP_SQL, daily_rollup
 from dustcast.sources.tables import Tables
 
@@ -41,7 +40,7 @@ def usable_samples(samples: DataFrame) -> DataFrame:
 
 def matched_samples(samples: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
     """Usable samples with the station of their site (``how='left'`` keeps unmatched ones)."""
-    lookup = broadcast_if_small(site_lookup(sites))
+    lookup = site_lookup(sites)
     s = usable_samples(samples)
     if how == "inner":
         s = s.where(F.col("sitio").isNotNull())

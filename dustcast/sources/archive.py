@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dustcast.functions.numbers import number
 from dustcast.functions.timeparse import clock_minutes, combine_date_clock, parse_archive_date
 from dustcast.operators.fill import SENTINEL, forward_fill_sentinels
 from dustcast.operators.ids import consecutive_ids
@@ -62,10 +63,10 @@ def clean(rows: DataFrame, cutoff: dt.date = API_CUTOFF, missing: str = "ffill")
     cell = {c: F.when(F.col(c) != F.lit(SENTINEL), F.col(c)) for c in TEXT_MEASURES}
     data = data.select(
         "station_id", "date_time", "row_num",
-        F.trim(cell["out"]).try_cast("double").alias("temp_out"),
-        F.trim(cell["hum"]).try_cast("double").try_cast("int").alias("hum_out"),
-        F.trim(cell["rain"]).try_cast("double").alias("rainfall_mm"),
-        F.trim(cell["speed"]).try_cast("double").try_cast("int").alias("wind_speed_avg"),
-        F.trim(cell["speed_1"]).try_cast("double").try_cast("int").alias("wind_speed_hi"),
+        number(cell["out"]).alias("temp_out"),
+        number(cell["hum"]).try_cast("int").alias("hum_out"),
+        number(cell["rain"]).alias("rainfall_mm"),
+        number(cell["speed"]).try_cast("int").alias("wind_speed_avg"),
+        number(cell["speed_1"]).try_cast("int").alias("wind_speed_hi"),
     )
     return data.select(*READING_COLUMNS)

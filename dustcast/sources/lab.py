@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dustcast.functions.numbers import number
 from dustcast.operators.dedup import latest_per_key
 
 SAMPLE = T.StructType([
@@ -73,8 +74,8 @@ def sample_date(fecha_text: Column) -> Column:
 
 
 def numeric_value(text: Column) -> Column:
-    """A JSON number or numeric text as a double; other text (``n/d``) or null gives null."""
-    return F.trim(text).try_cast("double")
+    """A JSON number or numeric text as a double; other text (``n/d``, ``5d``) or null gives null."""
+    return number(text)
 
 
 def quarantine(responses: DataFrame) -> DataFrame:

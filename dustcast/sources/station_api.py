@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.timeparse import epoch_to_wall
 from dustcast.operators.dedup import latest_per_key
-from dustcast.operators.joins import broadcast_if_small
 
 READING_COLUMNS = ["station_id", "ts", "date_time", "temp_out", "hum_out", "rainfall_mm", "wind_speed_avg",
                    "wind_speed_hi"]
@@ -44,7 +43,7 @@ def ingest(windows: DataFrame, stations: DataFrame) -> DataFrame:
     """Typed readings, one per station and epoch second (repeated windows carry the same data,
     the most recent copy is kept)."""
     points = latest_per_key(sensor_points(windows), ["station_id", "ts"], ["requested_at", "request_id"])
-    zones = broadcast_if_small(stations.select("station_id", "tz"))
+    zones = stations.select("station_id", "tz")
     rounded = {c: F.bround(F.col(c), 0).try_cast("int") for c in ["hum_out", "wind_speed_avg", "wind_speed_hi"]}
     return points.join(zones, "station_id").select(
         "station_id", "ts",
