@@ -22,6 +22,8 @@ from dustcast.session import stored
 
 SHARD = 8192
 BEAM = 32
+# Queries whose beam reaches this part of a shard are compared with all of it.
+DENSE = 8
 # An audit compares this many queries of each pair of shards with exact search.
 AUDITED, RECALL = 128, 0.99
 SHARD_SCHEMA = "label int, dims int, shard int, ids array<long>, copies array<long>, vectors binary, layers array<binary>"
@@ -53,6 +55,10 @@ def find_links(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, leas
         while len(waiting):
             full = []
             for part in np.split(waiting, range(512, len(waiting), 512)):
+                if DENSE * width >= len(vectors):  # the walk would meet most of the shard anyway
+                    row, column = np.nonzero(queries[part] @ vectors.T >= least)
+                    found.append((part[row], column))
+                    continue
                 ids, _ = graph.search(queries[part].astype(np.float32), width)
                 cosines = np.einsum("ijk,ik->ij", vectors[ids], queries[part])
                 hit = (ids >= 0) & (cosines >= least)
@@ -60,7 +66,7 @@ def find_links(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, leas
                 full.append(part[again])
                 row, column = np.nonzero(hit & ~again[:, None])
                 found.append((part[row], ids[row, column]))
-            waiting, width = np.concatenate(full), min(2 * width, len(vectors))
+            waiting, width = np.concatenate([np.zeros(0, int), *full]), min(2 * width, len(vectors))
         query, node = (np.concatenate(side) for side in zip(*found))
         if np.bincount(query, minlength=len(queries))[audited].sum() >= RECALL * due.sum() or beam >= len(vectors):
             return query, node
