@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dustcast.llm import exact_dedup, line_dedup, minhash, mixing, packing, secrets, substring_dedup
+from dustcast.llm.cells import in_cells
 from dustcast.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.rows import SCHEMA, documents, odd_texts
 
@@ -52,7 +53,7 @@ def test_near_duplicates_equal_all_pairs(docs, percent):
 
 def test_groups_in_blocks_find_the_same_links(docs, monkeypatch):
     whole = {r.doc_id: r.component_id for r in minhash.link_similar(docs).collect()}
-    monkeypatch.setattr(minhash, "in_cells", lambda rows, group, value: __import__("dustcast.llm.cells", fromlist=["x"]).in_cells(rows, group, value, 2))
+    monkeypatch.setattr(minhash, "in_cells", lambda rows, group, value: in_cells(rows, group, value, 2))
     assert {r.doc_id: r.component_id for r in minhash.link_similar(docs).collect()} == whole
 
 
