@@ -95,15 +95,28 @@ def quarantine(responses: DataFrame) -> DataFrame:
     return bad.unionByName(failed)
 
 
-def clean_samples(responses: DataFrame) -> DataFrame:
-    """The typed sample table: one row per result id (latest request, then highest response
-    id, then later position wins), kept only when above the detection limit."""
-    rows = explode_results(responses).select(
+def typed_results(responses: DataFrame) -> DataFrame:
+    """Every result with an id, typed, repeats included, with the columns that order its versions."""
+    return explode_results(responses).select(
         "response_id", "requested_at", "pos", F.col("r.id").alias("sample_id"),
         F.col("r.limite_deteccion").alias("limite_deteccion"),
         numeric_value(F.col("r.representar_valor")).alias("valor"),
         sample_date(F.col("r.muestra.fecha")).alias("fecha"),
         F.col("r.muestra.punto_de_muestreo_nombre").alias("sitio"),
     ).where(F.col("sample_id").isNotNull())
-    winners = latest_per_key(rows, ["sample_id"], ["requested_at", "response_id", "pos"])
-    return winners.where(F.col("limite_deteccion") == F.lit(False)).select(*SAMPLE_COLUMNS)
+
+
+def current_results(results: DataFrame) -> DataFrame:
+    """One row per result id: latest request, then highest response id, then later position wins."""
+    return latest_per_key(results, ["sample_id"], ["requested_at", "response_id", "pos"])
+
+
+def usable_samples(results: DataFrame) -> DataFrame:
+    """Current results above the detection limit."""
+    return current_results(results).where(F.col("limite_deteccion") == F.lit(False)).select(*SAMPLE_COLUMNS)
+
+
+def clean_samples(responses: DataFrame) -> DataFrame:
+    """The typed sample table: the current version of each result, kept only when above the
+    detection limit."""
+    return usable_samples(typed_results(responses))

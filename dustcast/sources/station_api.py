@@ -39,9 +39,9 @@ def sensor_points(windows: DataFrame) -> DataFrame:
     return first.select("request_id", "station_id", "requested_at", F.inline("data")).where(F.col("ts").isNotNull())
 
 
-def ingest(windows: DataFrame, stations: DataFrame) -> DataFrame:
+def typed_points(windows: DataFrame, stations: DataFrame) -> DataFrame:
     """Typed readings, one per station and epoch second (repeated windows carry the same data,
-    the most recent copy is kept)."""
+    the most recent copy is kept), with the request they came from."""
     points = latest_per_key(sensor_points(windows), ["station_id", "ts"], ["requested_at", "request_id"])
     zones = stations.select("station_id", "tz")
     rounded = {c: F.bround(F.col(c), 0).try_cast("int") for c in ["hum_out", "wind_speed_avg", "wind_speed_hi"]}
@@ -53,4 +53,10 @@ def ingest(windows: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("rainfall_mm"),
         rounded["wind_speed_avg"].alias("wind_speed_avg"),
         rounded["wind_speed_hi"].alias("wind_speed_hi"),
+        "requested_at", "request_id",
     )
+
+
+def ingest(windows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Typed readings, one per station and epoch second."""
+    return typed_points(windows, stations).select(*READING_COLUMNS)

@@ -1,8 +1,8 @@
 """Streaming sample cleaning: lab responses land continuously; corrections replace values.
 
-Every result occurrence is upserted into a store keyed by result id (latest request, then
-response id, then array position wins), bucketed by a hash of the id.  The sample table is the
-store's rows above the detection limit, so a result first kept and later flagged disappears.
+Each micro-batch adds a folder with its results; replaying it replaces that folder alone.  The
+sample table is the latest version of every result (by request, then response id, then array
+position) above the detection limit, so a result first kept and later flagged disappears.
 """
 
 from __future__ import annotations
@@ -10,35 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dustcast.sources import lab
 from dustcast.sources.tables import SCHEMAS
-from dustcast.streaming.upsert import upsert
 
-BUCKETS = 64
 
-
-def occurrences(responses: DataFrame) -> DataFrame:
-    """Typed result occurrences with their ordering columns and a key bucket."""
-    rows = lab.explode_results(responses).select(
-        "response_id", "requested_at", "pos", F.col("r.id").alias("sample_id"),
-        F.col("r.limite_deteccion").alias("limite_deteccion"),
-        lab.numeric_value(F.col("r.representar_valor")).alias("valor"),
-        lab.sample_date(F.col("r.muestra.fecha")).alias("fecha"),
-        F.col("r.muestra.punto_de_muestreo_nombre").alias("sitio"),
-    ).where(F.col("sample_id").isNotNull())
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("sample_id"), F.lit(BUCKETS)).cast("int"))
+def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    lab.typed_results(batch).write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
 
 
 def run(spark: SparkSession, source: str, state_dir: str) -> str:
     """Process all lab responses available under ``source``; returns the store path."""
     store = os.path.join(state_dir, "results")
-    staging = os.path.join(state_dir, "_staging")
     query = (
         spark.readStream.schema(SCHEMAS["lab_responses"]).parquet(source).writeStream
-        .foreachBatch(lambda df, bid: upsert(occurrences(df), store, ["sample_id"],
-                                             ["requested_at", "response_id", "pos"], "bucket", staging))
+        .foreachBatch(lambda df, bid: process_batch(df, bid, store))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -49,4 +35,4 @@ def run(spark: SparkSession, source: str, state_dir: str) -> str:
 
 def samples(spark: SparkSession, store: str) -> DataFrame:
     """The current sample table: stored results above the detection limit."""
-    return spark.read.parquet(store).where(F.col("limite_deteccion") == F.lit(False)).select(*lab.SAMPLE_COLUMNS)
+    return lab.usable_samples(spark.read.parquet(store).drop("batch"))

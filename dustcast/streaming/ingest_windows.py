@@ -1,8 +1,9 @@
 """Streaming ingestion of station API responses into readings, once per station and time.
 
-Readings are upserted by (station_id, ts) into a month-partitioned table, so a repeated window
-adds nothing.  Every request's outcome (ok, empty or failed) is appended to a status table, so a
-failed window is visible and can be re-requested instead of silently skipped.
+Each micro-batch adds a folder with its readings; replaying it replaces that folder alone, and
+readers take the latest copy of a repeated window.  Every request's outcome (ok, empty or failed)
+goes to a status table, so a failed window is visible and can be re-requested instead of silently
+skipped.
 """
 
 from __future__ import annotations
@@ -10,32 +11,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dustcast.operators.dedup import latest_per_key
 from dustcast.sources import station_api
 from dustcast.sources.tables import SCHEMAS
-from dustcast.streaming.upsert import upsert
 
 
-def process_batch(batch: DataFrame, batch_id: int, stations: DataFrame, readings: str, status: str,
-                  staging: str) -> None:
-    station_api.window_status(batch).withColumn("batch", F.lit(batch_id).cast("long")).write.mode(
-        "overwrite").parquet(os.path.join(status, f"batch={batch_id}"))
-    points = station_api.sensor_points(batch)
-    typed = station_api.ingest(batch, stations).join(
-        points.select("station_id", "ts", "requested_at", "request_id"), ["station_id", "ts"])
-    typed = typed.withColumn("month", F.trunc(F.to_date("date_time"), "month"))
-    upsert(typed, readings, ["station_id", "ts"], ["requested_at", "request_id"], "month", staging)
+def process_batch(batch: DataFrame, batch_id: int, stations: DataFrame, readings: str, status: str) -> None:
+    mine = f"batch={batch_id}"
+    station_api.window_status(batch).write.mode("overwrite").parquet(os.path.join(status, mine))
+    station_api.typed_points(batch, stations).write.mode("overwrite").parquet(os.path.join(readings, mine))
 
 
 def run(spark: SparkSession, source: str, stations: DataFrame, state_dir: str) -> str:
     """Process all responses available under ``source``; returns the readings table path."""
     readings = os.path.join(state_dir, "readings")
     status = os.path.join(state_dir, "status")
-    staging = os.path.join(state_dir, "_staging")
     query = (
         spark.readStream.schema(SCHEMAS["station_windows"]).parquet(source).writeStream
-        .foreachBatch(lambda df, bid: process_batch(df, bid, stations, readings, status, staging))
+        .foreachBatch(lambda df, bid: process_batch(df, bid, stations, readings, status))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -45,4 +39,6 @@ def run(spark: SparkSession, source: str, stations: DataFrame, state_dir: str) -
 
 
 def read_readings(spark: SparkSession, readings: str) -> DataFrame:
-    return spark.read.parquet(readings).select(*station_api.READING_COLUMNS)
+    """One row per station and epoch second, from its latest request."""
+    return latest_per_key(spark.read.parquet(readings), ["station_id", "ts"], ["requested_at", "request_id"]).select(
+        *station_api.READING_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dustcast.operators.rollup import daily_rollup
@@ -49,6 +51,27 @@ def test_daily_rollup_stream_survives_restarts(spark, data_dir, scratch):
     assert len(day) == 1
 
 
+def test_rollup_stream_loses_nothing_when_a_batch_crashes(spark, data_dir, scratch, monkeypatch):
+    readings = read_table(spark, str(data_dir / "sf0.001"), "weather_readings")
+    landing, state = str(scratch / "landing"), str(scratch / "state")
+    source = os.path.join(landing, "*")
+    odd = F.col("reading_id") % 2 == 1
+    readings.where(odd).write.parquet(os.path.join(landing, "part1"))
+    rollup_stream.run(spark, source, state)
+    readings.where(~odd).write.parquet(os.path.join(landing, "part2"))
+
+    def crash(rows):
+        raise RuntimeError("stopped between the two writes of a batch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(rollup_stream, "daily_rollup", crash)
+        with pytest.raises(StreamingQueryException):
+            rollup_stream.run(spark, source, state)
+    daily = rollup_stream.run(spark, source, state)
+    got, want = spark_frame(rollup_stream.read_daily(spark, daily)), spark_frame(daily_rollup(readings))
+    assert not mismatches(got, want, ["station_id", "day"])
+
+
 def test_clean_dust_stream_applies_later_flags(spark, data_dir, scratch):
     responses = read_table(spark, str(data_dir / "sf0.01"), "lab_responses")
     landing = str(scratch / "lab")
