@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, RandomForestClassificationModel,
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from dustcast.functions.labels import FEATURES
 from dustcast.ml.dataset import assemble, prepare_dataset
 from dustcast.operators.ids import seeded_hash
-from dustcast.session import ensure_checkpoint_dir, scratch_path
+from dustcast.session import ensure_checkpoint_dir, path_exists, scratch_path
 
 SEED = 42
 MAX_ENGINE_DEPTH = 30  # MLlib's deepest tree; "unlimited" depth maps to it
@@ -163,15 +162,14 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 # ---- stored model ----------------------------------------------------------------------------
 
 def model_dir(spark: SparkSession, folder: str) -> str:
-    """Where the tuned model for a data folder is stored: ``spark.dustcast.model.dir`` when set,
-    else a folder under the shared checkpoint folder."""
-    base = spark.conf.get("spark.dustcast.model.dir", None)
-    if not base:
-        root = ensure_checkpoint_dir(spark)
-        root = root[len("file:"):] if root.startswith("file:") else root
-        base = os.path.join(root, "models")
-    tag = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:10]
-    return os.path.join(base, f"exceedance-forest-{tag}")
+    """Where the model tuned on a data folder's train rows is stored: under
+    ``spark.dustcast.model.dir`` when set, else under the shared checkpoint folder.  The name holds
+    a fingerprint of the rows, so changed tables lead to a new search instead of an old model."""
+    base = spark.conf.get("spark.dustcast.model.dir", None) or f"{ensure_checkpoint_dir(spark).rstrip('/')}/models"
+    train = train_rows(prepare_dataset(spark, folder))
+    rows = train.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64("sample_id", *FEATURES, "target").cast("decimal(38,0)")).alias("total")).first()
+    return f"{base}/exceedance-forest-{hashlib.md5(f'{rows.n} {rows.total}'.encode()).hexdigest()[:16]}"
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
@@ -186,7 +184,7 @@ def load_model(path: str) -> RandomForestClassificationModel:
 def stored_model(spark: SparkSession, folder: str) -> RandomForestClassificationModel:
     """The saved tuned model for ``folder``; tuned and saved first if there is none yet."""
     path = model_dir(spark, folder)
-    if not os.path.exists(os.path.join(path, "metadata")):
+    if not path_exists(spark, f"{path}-search/_SUCCESS"):
         from dustcast.ml.tuning import tune_and_save
         tune_and_save(spark, folder)
     return load_model(path)
@@ -219,14 +217,11 @@ def poisson_draw(u):
     return expr
 
 
-def bags(data: DataFrame, trees: int, seed: int = SEED) -> DataFrame:
-    """One row per (row, tree) with the row's bootstrap multiplicity in that tree's bag, drawn
-    from a seeded hash so the bags do not depend on partitioning."""
-    t = F.col("tree")
-    h = F.md5(F.concat(F.lit(f"{seed}-bag-"), t.cast("string"), F.lit(":"), F.col("sample_id").cast("string")))
-    u = F.conv(F.substring(h, 1, 13), 16, 10).cast("double") / F.lit(float(16 ** 13))
-    return data.select("sample_id", "target", "features", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")) \
-        .withColumn("weight", poisson_draw(u).cast("double"))
+def bag_weight(tree: int, seed: int = SEED):
+    """How often a tree's bootstrap holds a row, drawn from a seeded hash of the row's id so that
+    the bags do not depend on partitioning."""
+    h = F.md5(F.concat(F.lit(f"{seed}-bag-{tree}:"), F.col("sample_id").cast("string")))
+    return poisson_draw(F.conv(F.substring(h, 1, 13), 16, 10).cast("double") / F.lit(float(16 ** 13))).cast("double")
 
 
 def oob_score(spark: SparkSession, folder: str, trees: int = FOREST_TREES, seed: int = SEED) -> DataFrame:
@@ -236,17 +231,17 @@ def oob_score(spark: SparkSession, folder: str, trees: int = FOREST_TREES, seed:
     hash-drawn bootstrap (multiplicities as instance weights, square-root feature sampling), and
     each row is voted on only by the trees whose bag lacks it.
     """
-    data = bags(train_rows(model_input(prepare_dataset(spark, folder))), trees, seed).cache()
+    data = train_rows(model_input(prepare_dataset(spark, folder))).select("sample_id", "target", "label", "features")
     out = scratch_path(spark, "oob-votes")
 
     def run(t: int):
         def task():
-            est = RandomForestClassifier(labelCol="target", featuresCol="features", numTrees=1, bootstrap=False,
+            est = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=1, bootstrap=False,
                                          featureSubsetStrategy="sqrt", maxDepth=MAX_ENGINE_DEPTH, seed=seed + t,
                                          weightCol="weight", maxMemoryInMB=tree_memory_mb())
-            mine = data.where(F.col("tree") == t)
-            model = est.fit(mine.where(F.col("weight") > 0).withColumn("target", F.col("target").cast("double")))
-            held_out = mine.where(F.col("weight") == 0).select("sample_id", "target", "features")
+            mine = data.withColumn("weight", bag_weight(t, seed))
+            model = est.fit(mine.where(F.col("weight") > 0))
+            held_out = mine.where(F.col("weight") == 0)
             model.transform(held_out).select("sample_id", "target", p1().alias("p1")).write.mode(
                 "overwrite").parquet(f"{out}/tree={t}")
         return task

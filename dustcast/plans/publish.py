@@ -33,8 +33,9 @@ TRAINING_SCHEMA = T.StructType([
 
 
 def write_json(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with JSON Lines, dates as ``yyyy-mm-dd``."""
-    rows.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
+    """Overwrite ``path`` with JSON Lines, dates as ``yyyy-mm-dd`` and wall times to the second."""
+    (rows.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").json(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType = TRAINING_SCHEMA) -> DataFrame:
@@ -61,12 +62,15 @@ def unsampled_days(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     return daily.join(sites, "station_id").join(sampled, ["site_key", "day"], "left_anti")
 
 
+def score_days(model, t: Tables, start: dt.date, end: dt.date) -> DataFrame:
+    """The model's prediction for every site-day in [start, end] without a sample."""
+    return M.scored(model, assemble(unsampled_days(t, start, end))).select("sitio", "day", "prediction", "p1")
+
+
 def score_unsampled_days(spark: SparkSession, folder: str, start: dt.date = dt.date(2023, 12, 1),
                          end: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """Exceedance predicted by the saved model for recent site-days without a lab result."""
-    days = unsampled_days(Tables(spark, folder), start, end)
-    scored = M.scored(M.stored_model(spark, folder), assemble(days))
-    return scored.select("sitio", "day", "prediction", "p1")
+    return score_days(M.stored_model(spark, folder), Tables(spark, folder), start, end)
 
 
 def write_scores(scores: DataFrame, path: str) -> None:

@@ -1,107 +1,121 @@
-"""The daily run as one job: clean both sources, catch up, roll up, join, label, split,
-retrain and evaluate, writing every zone under a lake folder.
-
-Zones: ``raw/`` (responses as received), ``tables/`` (typed tables), ``processed/`` (JSON
-copies), ``model_input/`` (splits), ``models/``.  Each stage reads what the previous one wrote,
-so a failed run restarts from stored data instead of refetching.
+"""The daily run as one job: merge new lab results and readings into the stored tables, roll up,
+join, label, split, retrain, evaluate and score the days without a sample.
+
+The stored tables stay as they are.  What the job adds goes to a lake folder and is read together
+with them:  ``raw/`` (responses as received), ``tables/`` (new rows of the typed tables, rejected
+lab results), ``processed/`` (training table, JSON copies), ``model_input/`` (splits), ``models/``
+and ``scores/``.  Only rows that are not stored yet are added, so a run that failed is simply
+started again, and a second run over the same input adds none.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dustcast.ml import models as M
 from dustcast.ml.dataset import prepare, write_dataset
 from dustcast.ml.metrics import accuracy_by_split
-from dustcast.ml.tuning import tune_and_save
+from dustcast.operators.dedup import latest_per_key
 from dustcast.operators.ids import consecutive_ids
-from dustcast.plans.ingest import AS_OF, API_START, catch_up_rows, rebuild_rows
-from dustcast.plans.publish import write_json
+from dustcast.plans.ingest import AS_OF, MEASURES
+from dustcast.plans.publish import score_days, write_json, write_scores
 from dustcast.plans.training import training_rows, write_training_table
-from dustcast.session import scratch_path
-from dustcast.sources import lab
-from dustcast.sources.tables import SCHEMAS, Tables
+from dustcast.session import path_exists, scratch_path, stored
+from dustcast.sources import archive, lab, station_api
+from dustcast.sources.tables import SCHEMAS, Tables, table_path
 
-MIN_ROWS_PER_CLASS = 10
+SCORED_DAYS = 31
 
 
 class LakeTables(Tables):
-    """Tables of the refreshed lake, falling back to the source folder for dimensions."""
+    """The stored tables together with the rows added under the lake folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, lake: str):
+        super().__init__(spark, folder)
+        self.lake = lake
 
-    def __init__(self, spark: SparkSession, lake: str, source: Tables):
-        super().__init__(spark, lake)
-        self.source = source
+    def added(self, name: str) -> str:
+        return f"{self.lake}/tables/{name}"
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ("weather_readings", "dust_samples"):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(os.path.join(self.folder, "tables", name))
-        return getattr(self.source, name)
-
-
-def run(spark: SparkSession, folder: str, lake: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Run every stage; returns one row per stage with its output rows and, for the model,
-    the accuracy per split."""
-    src = Tables(spark, folder)
-    stats: list[tuple[str, int, float | None]] = []
-    tables = os.path.join(lake, "tables")
-
-    # lab service: land the responses unchanged, then the typed sample table
-    raw_lab = os.path.join(lake, "raw", "lab_responses")
-    src.lab_responses.write.mode("overwrite").parquet(raw_lab)
-    samples = lab.clean_samples(spark.read.schema(SCHEMAS["lab_responses"]).parquet(raw_lab)).withColumn(
-        "loaded_at", F.current_timestamp())
-    samples.write.mode("overwrite").parquet(os.path.join(tables, "dust_samples"))
-    write_json(spark.read.parquet(os.path.join(tables, "dust_samples")), os.path.join(lake, "processed", "dust_samples"))
-
-    # weather: full rebuild from archive and API, then the catch-up on top
-    rebuilt = rebuild_rows(src.archive_rows, src.station_windows, src.stations).withColumn(
-        "ingested_at", F.current_timestamp())
-    rebuilt.write.mode("overwrite").parquet(os.path.join(tables, "weather_readings"))
-    lake_tables = LakeTables(spark, lake, src)
-    stored = lake_tables.weather_readings
-    fresh = catch_up_rows(stored, src.station_windows, src.stations, as_of, API_START)
-    top = stored.agg(F.max("reading_id")).first()[0] or 0
-    appended = consecutive_ids(fresh, ["station_id", "date_time"], id_col="reading_id", start=top + 1).withColumn(
-        "source", F.lit("api")).withColumn("ingested_at", F.current_timestamp())
-    appended.select(*SCHEMAS["weather_readings"].fieldNames()).write.mode("append").parquet(
-        os.path.join(tables, "weather_readings"))
-    stats.append(("dust_samples", lake_tables.dust_samples.count(), None))
-    stats.append(("weather_readings", lake_tables.weather_readings.count(), None))
-
-    # rollup, join, label, split
-    rows = training_rows(lake_tables)
-    write_training_table(rows, os.path.join(lake, "processed"))
-    dataset_path = os.path.join(lake, "model_input")
-    prepared = prepare(spark.read.parquet(os.path.join(lake, "processed", "training_table")))
-    write_dataset(prepared, dataset_path)
-    dataset = spark.read.schema(prepared.schema).parquet(dataset_path)
-    stats.append(("training_table", spark.read.parquet(os.path.join(lake, "processed", "training_table")).count(), None))
-    classes = {r.target: r["count"] for r in dataset.where("split = 'train'").groupBy("target").count().collect()}
-    if len(classes) < 2 or min(classes.values()) < MIN_ROWS_PER_CLASS:
-        # too little labelled data to tune a model: the previous model stays in place
-        stats.append(("model_skipped", sum(classes.values()), None))
-        return _stats_frame(spark, stats)
-
-    # retrain, save, reload, evaluate
-    path, _, _ = tune_and_save(spark, folder, dataset=dataset.select(*[c for c in dataset.columns]),
-                               path=os.path.join(lake, "models", "exceedance-forest"))
-    scored = M.scored(M.load_model(path), M.model_input(dataset))
-    for r in accuracy_by_split(scored).collect():
-        stats.append((f"accuracy_{r.split}", r.n, float(r.accuracy)))
-    return _stats_frame(spark, stats)
-
-
-def _stats_frame(spark: SparkSession, stats: list) -> DataFrame:
-    schema = T.StructType([T.StructField("stage", T.StringType()), T.StructField("rows", T.LongType()),
-                           T.StructField("accuracy", T.DoubleType())])
-    return spark.createDataFrame(stats, schema)
+        if name in SCHEMAS and path_exists(self.spark, self.added(name)):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name), self.added(name))
+        return super().__getattr__(name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.added(name))
+
+
+def newer_versions(rows: DataFrame, table: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Rows whose key the table lacks or holds only in versions before theirs."""
+    known = table.groupBy(*keys).agg(F.max(version).alias("__known"))
+    return rows.join(known, keys, "left").where(
+        F.col("__known").isNull() | (F.col(version) > F.col("__known"))).drop("__known")
+
+
+def merge_samples(t: LakeTables) -> None:
+    """Adds lab results that are new or were requested after their stored version; results below
+    the detection limit too, as they may replace a usable version."""
+    raw = f"{t.lake}/raw/lab_responses"
+    t.lab_responses.write.mode("overwrite").parquet(raw)
+    responses = t.spark.read.schema(SCHEMAS["lab_responses"]).parquet(raw)
+    results = lab.current_results(lab.typed_results(responses)).withColumnRenamed("requested_at", "loaded_at")
+    t.append("dust_samples", newer_versions(results, t.dust_samples, ["sample_id"], "loaded_at"))
+    lab.quarantine(responses).write.mode("overwrite").parquet(f"{t.lake}/tables/rejected_lab_results")
+    write_json(lab.clean_samples(responses), f"{t.lake}/processed/dust_samples")
+
+
+def merge_readings(t: LakeTables, cutoff: dt.date = archive.API_CUTOFF) -> None:
+    """Adds archive readings where the table has none, and station service readings that are new
+    or were requested after their stored version."""
+    keys = ["station_id", "date_time"]
+    old = stored(archive.clean(t.archive_rows, cutoff), "archive-readings")
+    write_json(old, f"{t.lake}/processed/archive_readings")
+    old = latest_per_key(old.select(*keys, *MEASURES), keys, MEASURES)
+    gaps = old.join(t.weather_readings.select(*keys), keys, "left_anti").select(
+        *keys, *MEASURES, F.lit("archive").alias("source"), F.current_timestamp().alias("ingested_at"))
+    new = station_api.typed_points(t.station_windows, t.stations).where(
+        F.col("date_time") >= F.lit(cutoff).cast("timestamp_ntz"))
+    # two instants of an autumn clock change share a wall time: the later one stays
+    new = latest_per_key(new, keys, ["ts"]).select(
+        *keys, *MEASURES, F.lit("api").alias("source"), F.col("requested_at").alias("ingested_at"))
+    new = newer_versions(new, t.weather_readings, keys, "ingested_at")
+    rows = stored(gaps.unionByName(new), "new-readings")
+    top = t.weather_readings.agg(F.max("reading_id")).first()[0] or 0
+    t.append("weather_readings", consecutive_ids(rows, keys, id_col="reading_id", start=top + 1))
+
+
+def run(spark: SparkSession, folder: str, lake: str, as_of: dt.date = AS_OF, max_depth: int = 12,
+        features: str = "sqrt") -> DataFrame:
+    """Runs every stage; returns one row per stage with its rows and, for the model, the accuracy
+    per split.  The forest's settings come from the searches in ``dustcast.ml.tuning``, which are
+    too long for a daily job."""
+    t = LakeTables(spark, folder, lake)
+    merge_samples(t)
+    merge_readings(t)
+    counts = [("dust_samples", t.dust_samples.count()), ("weather_readings", t.weather_readings.count())]
+
+    rows = stored(training_rows(t), "training-rows")
+    write_training_table(rows, f"{lake}/processed")
+    prepared = prepare(rows)
+    write_dataset(prepared, f"{lake}/model_input")
+    dataset = M.model_input(spark.read.schema(prepared.schema).parquet(f"{lake}/model_input"))
+    counts.append(("training_table", rows.count()))
+
+    M.save_model(M.forest(max_depth=max_depth, features=features).fit(M.train_rows(dataset)), f"{lake}/models/forest")
+    model = M.load_model(f"{lake}/models/forest")
+    accuracy = accuracy_by_split(M.scored(model, dataset)).collect()
+    dataset.unpersist()
+    write_scores(score_days(model, t, as_of - dt.timedelta(days=SCORED_DAYS), as_of - dt.timedelta(days=1)),
+                 f"{lake}/scores")
+    return spark.createDataFrame(
+        [(stage, n, None) for stage, n in counts] + [(f"accuracy_{r.split}", r.n, float(r.accuracy)) for r in accuracy],
+        "stage string, rows long, accuracy double")
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole daily run over the stored inputs, in a fresh lake folder."""
+    """The whole daily run over the stored tables, in a fresh lake folder."""
     return run(spark, folder, scratch_path(spark, "lake"))
