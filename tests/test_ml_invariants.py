@@ -57,3 +57,17 @@ def test_nearest_neighbour_ties_go_to_lowest_id(spark):
     got = {r.sample_id: r for r in nearest_neighbours(train, test).collect()}
     assert got[100].neighbour_id == 3 and got[100].prediction == 0 and got[100].distance == 1.0
     assert got[101].neighbour_id == 9
+
+
+def test_bootstrap_leaves_out_a_third_of_the_rows(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "sample_id").select(
+        M.bag_weight(0).alias("a"), M.bag_weight(1).alias("b"))
+    shares = rows.agg(F.avg((F.col("a") == 0).cast("double")), F.avg("a"), F.corr("a", "b")).first()
+    assert abs(shares[0] - 0.368) < 0.02 and abs(shares[1] - 1) < 0.04 and abs(shares[2]) < 0.04
+
+
+def test_out_of_bag_score_covers_train_rows_and_repeats(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    first, again = (M.oob_score(spark, folder, trees=12).first() for _ in range(2))
+    train = M.prepare_dataset(spark, folder).where("split = 'train'").count()
+    assert first == again and 0.9 * train <= first.scored <= train and 0 <= first.oob_accuracy <= 1
