@@ -33,18 +33,27 @@ def site_lookup(sites: DataFrame) -> DataFrame:
     )
 
 
+def above_limit(samples: DataFrame) -> DataFrame:
+    """Samples above the detection limit with a sampling date."""
+    return samples.where(~F.col("limite_deteccion") & F.col("fecha").isNotNull())
+
+
 def usable_samples(samples: DataFrame) -> DataFrame:
     """Current samples above the detection limit with a sampling date."""
-    return current_samples(samples).where(~F.col("limite_deteccion") & F.col("fecha").isNotNull())
+    return above_limit(current_samples(samples))
 
 
-def matched_samples(samples: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
-    """Usable samples with the station of their site (``how='left'`` keeps unmatched ones)."""
+def with_station(samples: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
+    """Samples with the station of their site (``how='left'`` keeps unmatched ones)."""
     lookup = site_lookup(sites)
-    s = usable_samples(samples)
     if how == "inner":
-        s = s.where(F.col("sitio").isNotNull())
-    return s.join(lookup, normalize_site("sitio") == F.col("site_key"), how)
+        samples = samples.where(F.col("sitio").isNotNull())
+    return samples.join(lookup, normalize_site("sitio") == F.col("site_key"), how)
+
+
+def matched_samples(samples: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
+    """Usable samples with the station of their site (``how='left'`` keeps unmatched ones)."""
+    return with_station(usable_samples(samples), sites, how)
 
 
 def daily_weather_for(readings: DataFrame, keys: DataFrame) -> DataFrame:
@@ -57,7 +66,8 @@ def daily_weather_for(readings: DataFrame, keys: DataFrame) -> DataFrame:
     return daily_rollup(needed)
 
 
-def _weather_join(matched: DataFrame, readings: DataFrame, how: str) -> DataFrame:
+def with_weather(matched: DataFrame, readings: DataFrame, how: str = "inner") -> DataFrame:
+    """Samples with their station's weather on the sampling day."""
     keys = matched.select("station_id", F.col("fecha").alias("day"))
     daily = daily_weather_for(readings, keys).withColumnRenamed("station_id", "w_station_id")
     cond = (matched.station_id == daily.w_station_id) & (matched.fecha == daily.day)
@@ -67,7 +77,7 @@ def _weather_join(matched: DataFrame, readings: DataFrame, how: str) -> DataFram
 def training_rows(t: Tables) -> DataFrame:
     """The training table as a DataFrame, one row per kept sample."""
     matched = matched_samples(t.dust_samples, t.sites, "inner")
-    return _weather_join(matched, t.weather_readings, "inner").select(
+    return with_weather(matched, t.weather_readings, "inner").select(
         "sample_id", "fecha", F.col("site_name").alias("sitio"), "station_id", *WEATHER, "valor"
     )
 
@@ -82,7 +92,7 @@ def samples_with_weather_left(spark: SparkSession, folder: str) -> DataFrame:
     one, nulls otherwise; ``sitio`` as stored."""
     t = Tables(spark, folder)
     matched = matched_samples(t.dust_samples, t.sites, "left")
-    return _weather_join(matched, t.weather_readings, "left").select(
+    return with_weather(matched, t.weather_readings, "left").select(
         "sample_id", "fecha", "sitio", "station_id", *WEATHER, "valor"
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dustcast.plans import ingest, readings, reports, samples, training
+from dustcast.plans import backfill, ingest, readings, reports, sample_store, samples, training
 from dustcast.operators.rollup import DAILY_ROLLUP_SQL
 from tests.oracle import duck, mismatches, spark_frame
 
@@ -53,6 +53,8 @@ CASES.update({
     "ingest_station_windows": (ingest.ingest_station_windows, ingest.INGEST_STATION_WINDOWS_SQL, ["station_id", "ts"]),
     "incremental_catch_up": (ingest.incremental_catch_up, ingest.INCREMENTAL_CATCH_UP_SQL, ["station_id", "date_time"]),
     "merge_api_readings": (ingest.merge_api_readings, ingest.MERGE_API_READINGS_SQL, ["station_id", "date_time"]),
+    "merge_lab_results": (sample_store.merge_lab_results, sample_store.MERGE_LAB_RESULTS_SQL, ["sample_id"]),
+    "backfill_sample_weather": (backfill.backfill_sample_weather, backfill.BACKFILL_SAMPLE_WEATHER_SQL, ["sample_id"]),
     "rebuild_weather_table": (ingest.rebuild_weather_table, ingest.REBUILD_WEATHER_TABLE_SQL, ["station_id", "date_time"]),
 })
 
