@@ -5,20 +5,22 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dustcast.functions.labels import FEATURES
-from dustcast.ml import forecast, models
+from dustcast.ml import forecast, models, tuning
 from dustcast.ml.dataset import assemble, prepare_dataset
 from dustcast.operators.rollup import daily_rollup
-from dustcast.plans import backfill, sample_store
+from dustcast.plans import backfill, sample_store, streams
 from dustcast.sources.tables import read_table
 from dustcast.streaming import site_predictions
 from tests.oracle import mismatches, spark_frame
 
 
-def test_forecast_covers_the_week_after_each_stations_latest_day(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_covers_the_week_after_each_stations_latest_day(spark, data_dir, scale):
+    folder = str(data_dir / scale)
     got = spark_frame(forecast.site_exceedance_forecast(spark, folder))
     latest = daily_rollup(read_table(spark, folder, "weather_readings")).dropna(subset=FEATURES).groupBy(
         "station_id").agg(F.max("day").alias("weather_day"))
@@ -59,6 +61,15 @@ def test_streamed_predictions_do_not_depend_on_batches(spark, data_dir, scratch)
     assert len(got) and not mismatches(got, spark_frame(want.select(*got.columns)), ["site_id", "day"])
 
 
+def test_stream_uses_the_saved_model(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    tuning.tune_and_save(spark, folder, k=2, grid=[(2, 1)])
+    got = spark_frame(streams.stream_site_predictions(spark, folder))
+    complete = daily_rollup(read_table(spark, folder, "weather_readings")).dropna(subset=FEATURES)
+    assert len(got) == read_table(spark, folder, "sites").join(complete, "station_id").count() > 0
+    assert got.p1.between(0, 1).all()
+
+
 def test_merging_the_same_responses_again_adds_nothing(spark, data_dir, scratch):
     folder, store = str(data_dir / "odd"), str(scratch / "samples")
     first = spark_frame(sample_store.merge_lab_results(spark, folder, store))
