@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -89,6 +90,23 @@ def test_repeated_lines_go_but_for_their_first_occurrence(docs):
     assert all(got[i].text == texts[i] for i in texts if i != 15)
 
 
+def test_repeated_passages_of_lines_equal_a_scan_of_all_runs(spark):
+    draw = random.Random(3)
+    texts = {i: "\n".join(draw.choices(["", *"abcdefghijklm"], k=draw.randint(1, 12))) for i in range(60)}
+    first, want = {}, {}
+    for i, text in texts.items():
+        lines = text.split("\n")
+        full = [k for k, line in enumerate(lines) if line]
+        gone = set()
+        for a, b in zip(full, full[1:]):
+            doc, at = first.setdefault(tuple(lines[a:b + 1]), (i, a))
+            if doc != i or at + b - a < a:
+                gone.update(range(a, b + 1))
+        want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got == want and want != texts
+
+
 def test_packing_keeps_every_word_and_fills_sequences(docs):
     rows = packing.pack(docs, lengths=(64, 256, 1024)).collect()
     parts, sequences = defaultdict(dict), defaultdict(list)
