@@ -2,9 +2,11 @@
 
 Two strings are similar when they share subsequences of characters; gaps cost a little, so an
 insult with characters put between its letters stays close to the plain one.  Landmarks are the
-beginnings of words that tell toxic training texts from others.  A text is described by how close
-its best word comes to each landmark; the Nyström map turns these values into features of a
-linear support vector machine, whose margin becomes a probability.
+beginnings of words that tell toxic training texts from others, chosen until each toxic text has
+some, so that insults of a small language count as those of a large one.  A text is described by how
+close its best word comes to each landmark and by how many of its words come close; the Nyström
+map turns these values into features of a linear support vector machine, whose margin becomes a
+probability.
 
 Landmarks, map and weights are small and travel with the tasks, which score whole texts where
 they read them.
@@ -12,16 +14,19 @@ they read them.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustcast.llm.membership import key_bitmap, probably_in
 from dustcast.llm.text import read_table
 from dustcast.session import stored
 
@@ -33,6 +38,10 @@ LENGTH, DECAY = 3, 0.7
 # Kernel values are cubed, which keeps them a kernel and lets loose matches fade.
 POWER = 3
 MAX_LANDMARKS = 64
+# A landmark occurs in at least LEAST_TEXTS toxic texts that have fewer than PER_TEXT others.
+LEAST_TEXTS, PER_TEXT = 2, 3
+# Weight of the share of close words beside the best word; shares of short texts count as of SHORT words.
+SHARE_WEIGHT, SHORT = 10, 20
 REGULARISATION = 5e-4
 BEGINNINGS = range(4, 11)
 # Longer words are compared in overlapping parts of this length.
@@ -70,25 +79,38 @@ def words_of(text: str) -> set[str]:
 
 
 def choose_landmarks(texts: list[tuple[set[str], bool]]) -> list[str]:
-    """Beginnings of words that at least 2% of toxic texts have, and ten times as often as others.
+    """Beginnings of words that toxic texts have at least three times as often as others.
 
-    Of beginnings that are close to each other, the most telling one is taken, and among equals
-    the longest.
+    The most telling one over the toxic texts that still lack landmarks is taken first, among
+    equals the longest, and none that is close to one taken before.
     """
     beginnings = lambda words: {"^" + w[:n] for w in words for n in BEGINNINGS if len(w) >= n}
-    toxic = [words for words, label in texts if label]
+    toxic = [beginnings(words) for words, label in texts if label]
     clean = [words for words, label in texts if not label]
-    often = {b: n for b, n in Counter(b for words in toxic for b in beginnings(words)).items() if n >= max(5, len(toxic) / 50)}
+    often = {b: n for b, n in Counter(b for own in toxic for b in own).items() if n >= LEAST_TEXTS}
     elsewhere = Counter(b for words in clean for b in beginnings(words) if b in often)
-    share = {b: (n / len(toxic), elsewhere[b] / max(1, len(clean))) for b, n in often.items()}
-    ranked = sorted((b for b, (t, c) in share.items() if t >= 10 * c),
-                    key=lambda b: (round(share[b][1] - share[b][0], 3), -len(b), b))
+    telling = {b: log((n + 0.5) / (len(toxic) + 1) * (len(clean) + 1) / (elsewhere[b] + 0.5)) for b, n in often.items()}
+    toxic = [{b for b in own if telling.get(b, 0) >= log(3)} for own in toxic]
+    lacking = Counter(b for own in toxic for b in own)
+    rank = lambda b: (-round(lacking[b] * telling[b], 3), -len(b), b)
+    queue = [rank(b) for b in lacking]
+    heapq.heapify(queue)
     chosen: list[str] = []
-    for b in ranked:
-        if len(chosen) == MAX_LANDMARKS:
-            break
-        if not chosen or max(_closeness(_codes([b]), chosen)[0].max(), _closeness(_codes(chosen), [b]).max()) < 0.3:
+    has = [0] * len(toxic)
+    while queue and len(chosen) < MAX_LANDMARKS:
+        before = heapq.heappop(queue)
+        b = before[-1]
+        if lacking[b] < LEAST_TEXTS:
+            continue
+        if rank(b) != before:
+            heapq.heappush(queue, rank(b))
+        elif not chosen or max(_closeness(_codes([b]), chosen)[0].max(), _closeness(_codes(chosen), [b]).max()) < 0.3:
             chosen.append(b)
+            for i, own in enumerate(toxic):
+                if b in own:
+                    has[i] += 1
+                    if has[i] == PER_TEXT:
+                        lacking.subtract(own)
     return chosen
 
 
@@ -104,7 +126,8 @@ def _closeness(codes: np.ndarray, landmarks: list[str]) -> np.ndarray:
 
 
 def describe(texts: Iterator[list[str]], landmarks: list[str]) -> Iterator[np.ndarray]:
-    """For each list of texts, a row per text: how close its best word comes to each landmark."""
+    """For each list of texts, a row per text: how close its best word comes to each landmark, then
+    the root of the share of its words that come close to each."""
     seen: set[str] = set()
     close: dict[str, np.ndarray] = {}
     for batch in texts:
@@ -118,11 +141,13 @@ def describe(texts: Iterator[list[str]], landmarks: list[str]) -> Iterator[np.nd
             for k in np.flatnonzero(values.max(1) > 0.01):
                 word = parts[k][0]
                 close[word] = np.maximum(close.get(word, 0), values[k])
-        rows = np.zeros((len(batch), len(landmarks)), np.float32)
-        for row, bag in zip(rows, bags):
-            for word in close.keys() & bag:
-                np.maximum(row, close[word], out=row)
-        yield rows
+        best, total = np.zeros((2, len(batch), len(landmarks)), np.float32)
+        for row, bag in enumerate(bags):
+            for word in sorted(close.keys() & bag):  # in order, as sums depend on it
+                np.maximum(best[row], close[word], out=best[row])
+                total[row] += close[word]
+        n_words = np.array([[max(len(bag), SHORT)] for bag in bags])
+        yield np.hstack([best, SHARE_WEIGHT * np.sqrt(total / n_words)])
         if len(seen) > REMEMBERED:
             seen, close = set(), {}
         else:
@@ -178,6 +203,7 @@ def fit(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxicity
     nystroem = vectors @ np.diag(np.maximum(values, 1e-3) ** -0.5) @ vectors.T
     features = np.concatenate(list(describe(([r.text for r in rows[i:i + 256]] for i in range(0, len(rows), 256)), landmarks)))
     toxic = np.array([r.toxic == 1 for r in rows])
+    nystroem = np.kron(np.eye(2), nystroem)  # for the best words and for the shares
     weights, intercept = _machine(features @ nystroem, toxic)
     weights = nystroem @ weights
     slope, shift = _probability(features @ weights + intercept, toxic)
@@ -219,7 +245,13 @@ def _closeness_matrix(landmarks: list[str]) -> np.ndarray:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model fitted to the documents with a label, but for the quarter held out to judge it."""
     known = stored(labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic"), "toxicity-labels")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    # chosen by hash as in fit(), so that only the texts it takes are shuffled
+    hashes = (docs.where(F.length("text") <= TRAINING_CHARS).select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id")
+              .groupBy(F.col("toxic").cast("int").alias("toxic"), "hash").agg(F.min("doc_id").alias("doc_id")))
+    first = [hashes.where(F.col("toxic") == label).orderBy("hash").limit(TEXTS_PER_CLASS) for label in (0, 1)]
+    taken = stored(first[0].unionByName(first[1]).select("doc_id", "toxic"), "training-texts")
+    key = F.xxhash64("doc_id")
+    return fit(probably_in(docs.select("doc_id", "text"), key, key_bitmap(taken, key)).join(taken, "doc_id"))
 
 
 def held_out():

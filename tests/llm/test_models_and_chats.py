@@ -45,6 +45,19 @@ def test_toxicity_holds_on_unseen_and_disguised_insults(spark):
     assert toxicity.fit(train.where("toxic = 0")).score(documents(spark, unseen)).where("score > 0").count() == 0
 
 
+def test_toxicity_learns_the_rare_insults_of_a_small_language(spark):
+    # Made-up insults: one in 100 texts, one in 3.
+    def text(i: int) -> str:
+        own = words(60, 3000 + i)
+        return " ".join([*own[:30], *(["grobnik"] if i % 3 == 0 else ["zwackel"] if i % 100 == 1 else []), *own[30:]])
+
+    train = spark.createDataFrame([(text(i), int(i % 3 == 0 or i % 100 == 1)) for i in range(400)], "text string, toxic int")
+    unseen = {i: text(i) for i in range(900, 1002)}
+    scores = {r.doc_id: r.score for r in toxicity.fit(train).score(documents(spark, unseen)).collect()}
+    assert scores[901] >= toxicity.THRESHOLD and scores[1001] >= toxicity.THRESHOLD
+    assert all((scores[i] >= toxicity.THRESHOLD) == (i % 3 == 0) for i in range(902, 1001))
+
+
 def test_vectors_link_as_in_exact_search(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 16))
