@@ -20,7 +20,7 @@ STRONG = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    "key": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     "endpoint": (r"""https?://[^\x20\x09-\x0D"'<>]+""", 0, 10),
 }
 KINDS = [*STRONG, *WEAK]

@@ -140,11 +140,13 @@ def test_weak_credentials_need_their_other_parts(spark):
     # Made-up credentials.
     access, key, url = "AKIA" + "Q7" * 8, "wJalrX" + "a1B2" * 8 + "Zz", "https://store.example.org/a"
     texts = {1: f"𝄞 {access} and {key} at {url}", 2: f"{key} at {url}", 3: f"{access} {'far ' * 200}{key}",
-             4: "token: short token = 'abcdefghijkl'", 5: None, 6: "deadbeef" * 3}
+             4: "token: short token = 'abcdefghijkl'", 5: None, 6: "deadbeef" * 3,
+             7: f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\nURL={url}"}
     found = secrets.find_secrets(documents(spark, texts), F.col("text")).collect()
     spans = {r.doc_id: [(s.kind, (texts[r.doc_id] or "")[s.start:s.end]) for s in [*r.strong, *r.linked]] for r in found}
     assert spans == {1: [("access", access), ("key", key), ("endpoint", url)], 2: [], 3: [("access", access)],
-                     4: [("assign", "token = 'abcdefghijkl")], 5: [], 6: [("hex", "deadbeef" * 3)]}
+                     4: [("assign", "token = 'abcdefghijkl")], 5: [], 6: [("hex", "deadbeef" * 3)],
+                     7: [("access", access), ("key", key), ("endpoint", url)]}
 
 
 def test_empty_tables_give_empty_results(spark):
