@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     counted = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("words"))
     copies = mix_sources(counted, F.col("words"), plausible_words(F.col("text"), F.col("words")))
     taken = copies.where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("__copies"))
-    return (docs.join(taken, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    return (docs.join(taken.withColumnRenamed("doc_id", "__id"), F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
             .select(docs.columns))
 
 

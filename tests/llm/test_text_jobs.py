@@ -10,10 +10,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dustcast.llm import exact_dedup, line_dedup, minhash, mixing, packing, secrets, substring_dedup
 from dustcast.llm.cells import in_cells
 from dustcast.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.rows import SCHEMA, documents, odd_texts
+from tests.llm.rows import SCHEMA, documents, odd_texts, words
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -136,6 +137,12 @@ def test_mix_meets_its_targets(spark):
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in mixing.mix_sources(docs, size.cast("long"), F.lit(1.0)).collect()}
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    docs = documents(spark, {i: " ".join(words(40, i)) for i in range(200)})
+    rows = docs.withColumn("doc_id", F.when(F.col("doc_id") != 7, F.col("doc_id"))).withColumn("source", F.lit("one"))
+    assert corpus_pipeline.mix(spark, rows, "").where("doc_id is null").count() > 0
+
+
 def test_weak_credentials_need_their_other_parts(spark):
     # Made-up credentials.
     access, key, url = "AKIA" + "Q7" * 8, "wJalrX" + "a1B2" * 8 + "Zz", "https://store.example.org/a"
