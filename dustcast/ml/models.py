@@ -138,7 +138,7 @@ def boosted_trees(spark: SparkSession, folder: str, rounds: int = 100, max_depth
                   step: float = 0.1) -> DataFrame:
     """Gradient-boosted trees with logistic loss, fit on train rows, scoring every row."""
     data = model_input(prepare_dataset(spark, folder))
-    model = boosted(rounds, max_depth, step).fit(train_rows(data))
+    model = boosted(rounds, max_depth, step).setMaxBins(bins_for(train_rows(data))).fit(train_rows(data))
     return scored(model, data).select("sample_id", "split", "prediction", "p1")
 
 

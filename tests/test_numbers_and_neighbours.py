@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.labels import FEATURES
 from dustcast.functions.numbers import number
-from dustcast.ml import models
+from dustcast.ml import models, tuning
 from dustcast.ml.knn import nearest_neighbours
 
 
@@ -32,3 +32,12 @@ def test_a_tree_finds_one_threshold_among_thousands_of_values(spark):
     data = models.model_input(_rows(spark, [(i, i) for i in range(3000)]).withColumn("split", F.lit("train")))
     fitted = models.tree(3).setMaxBins(models.bins_for(data)).fit(data)
     assert models.scored(fitted, data).where("prediction != target").count() == 0
+
+
+def test_validated_and_boosted_trees_find_one_threshold_too(spark, monkeypatch):
+    rows = _rows(spark, [(i, i) for i in range(3000)]).withColumn("split", F.lit("train")).withColumn("fold", F.col("sample_id") % 2 + 1)
+    monkeypatch.setattr(tuning, "folded_train", lambda *_: models.model_input(rows))
+    monkeypatch.setattr(models, "prepare_dataset", lambda *_: rows)
+    assert all(r.accuracy > 0.999 for r in tuning.cross_validate(spark, "", 2).where("fold is not null").collect())
+    boosted = models.boosted_trees(spark, "", rounds=1).join(rows, "sample_id")
+    assert boosted.where("prediction != target").count() == 0
