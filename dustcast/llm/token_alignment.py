@@ -63,6 +63,7 @@ class Tokenizers:
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if i <= merged[-1]}
         self.a = tiktoken.Encoding("bytes", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
+        self.space = [self.b.piece_to_id("▁")]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.b_length = np.array([len(p) for p in self.b_bytes])
@@ -91,7 +92,7 @@ class _Parts:
 
     def __init__(self, parts: list[str], t: Tokenizers):
         a = t.a.encode_ordinary_batch([" " + part for part in parts], num_threads=1)
-        b = t.b.encode(parts, num_threads=1)
+        b = [ids or t.space for ids in t.b.encode(parts, num_threads=1)]  # a last space leaves an empty part
         join = lambda ids: b"".join(map(t.b_bytes.__getitem__, ids))
         self.wrong = np.array([join(ids) != b" " + part.encode() for part, ids in zip(parts, b)], bool)
         for i in np.flatnonzero(self.wrong):
