@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ LEAST_TEXTS, PER_TEXT = 2, 3
 SHARE_WEIGHT, SHORT = 10, 20
 REGULARISATION = 5e-4
 BEGINNINGS = range(4, 11)
+# Counters for beginnings, a byte each.
+SLOTS = 1 << 24
 # Longer words are compared in overlapping parts of this length.
 PART = 32
 # Words remembered by a task, so that each is compared once.
@@ -78,19 +81,27 @@ def words_of(text: str) -> set[str]:
     return {*text.split(), *(re.sub(r"\s", "", m[0]) for m in SPACED_OUT.finditer(text))}
 
 
-def choose_landmarks(texts: list[tuple[set[str], bool]]) -> list[str]:
+def choose_landmarks(texts: list[tuple[str, bool]]) -> list[str]:
     """Beginnings of words that toxic texts have at least three times as often as others.
 
     The most telling one over the toxic texts that still lack landmarks is taken first, among
-    equals the longest, and none that is close to one taken before.
+    equals the longest, and none that is close to one taken before.  Texts are taken apart anew in each
+    pass, as their beginnings would fill the memory; only those of several toxic texts are counted by name.
     """
-    beginnings = lambda words: {"^" + w[:n] for w in words for n in BEGINNINGS if len(w) >= n}
-    toxic = [beginnings(words) for words, label in texts if label]
-    clean = [words for words, label in texts if not label]
-    often = {b: n for b, n in Counter(b for own in toxic for b in own).items() if n >= LEAST_TEXTS}
-    elsewhere = Counter(b for words in clean for b in beginnings(words) if b in often)
-    telling = {b: log((n + 0.5) / (len(toxic) + 1) * (len(clean) + 1) / (elsewhere[b] + 0.5)) for b, n in often.items()}
-    toxic = [{b for b in own if telling.get(b, 0) >= log(3)} for own in toxic]
+    beginnings = lambda text: {"^" + w[:n] for w in words_of(text) for n in BEGINNINGS if len(w) >= n}
+    # 0, 1 or more toxic texts, by hash; two beginnings with the same hash pass together
+    seen = np.zeros(SLOTS, np.uint8)
+    for text in (text for text, label in texts if label):
+        slots = np.unique(np.fromiter((crc32(b.encode("utf-8", "replace")) % SLOTS for b in beginnings(text)), np.int64))
+        seen[slots] = np.minimum(seen[slots] + 1, LEAST_TEXTS)
+    several = lambda text: (b for b in beginnings(text) if seen[crc32(b.encode("utf-8", "replace")) % SLOTS] >= LEAST_TEXTS)
+    often = {b: n for b, n in Counter(b for text, label in texts if label for b in several(text)).items() if n >= LEAST_TEXTS}
+    elsewhere = Counter(b for text, label in texts if not label for b in beginnings(text) if b in often)
+    n_toxic = sum(label for _, label in texts)
+    telling = {b: log((n + 0.5) / (n_toxic + 1) * (len(texts) - n_toxic + 1) / (elsewhere[b] + 0.5)) for b, n in often.items()}
+    telling = {b: value for b, value in telling.items() if value >= log(3)}
+    names = {b: b for b in telling}  # each text's set refers to the same strings
+    toxic = [{names[b] for b in beginnings(text) if b in names} for text, label in texts if label]
     lacking = Counter(b for own in toxic for b in own)
     rank = lambda b: (-round(lacking[b] * telling[b], 3), -len(b), b)
     queue = [rank(b) for b in lacking]
@@ -196,7 +207,7 @@ def fit(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> Toxicity
     per_class = [usable.where(F.col("toxic") == label).dropDuplicates(["text"]).orderBy(F.xxhash64("text"), "text").limit(texts_per_class)
                  for label in (0, 1)]
     rows = per_class[0].unionByName(per_class[1]).collect()
-    landmarks = choose_landmarks([(words_of(r.text), r.toxic == 1) for r in rows])
+    landmarks = choose_landmarks([(r.text, r.toxic == 1) for r in rows])
     if len({r.toxic for r in rows}) < 2 or not landmarks:
         return ToxicityModel([], np.zeros(0), 0.0)
     values, vectors = np.linalg.eigh(np.sqrt((c := _closeness_matrix(landmarks)) * c.T))
