@@ -85,18 +85,23 @@ def _fetch_range(stations: DataFrame, readings: DataFrame, start: dt.date, as_of
     )
 
 
+def station_days(ranges: DataFrame) -> DataFrame:
+    """A row for each station and local day from ``lo`` through ``hi``, with the day's bounds in epoch seconds."""
+    # sequence() counts down when lo > hi, so an empty range must be guarded
+    days = ranges.select("station_id", "tz", F.explode(
+        F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(F.array().cast("array<date>"))
+    ).alias("day"))
+    lo, hi = day_epoch_bounds("day", "tz")
+    return days.select("station_id", "day", lo.alias("start_ts"), hi.alias("end_ts"))
+
+
 def plan_station_requests(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, start: dt.date = API_START,
                           api_key: str = "demo-key", secret: str = "demo-secret") -> DataFrame:
     """Every station-day to request, from the last stored day through yesterday, with the
     window bounds in epoch seconds and the request signature."""
     t = Tables(spark, folder)
     ranges = _fetch_range(t.stations, t.weather_readings, start, as_of)
-    # sequence() counts down when lo > hi, so an empty range must be guarded
-    days = ranges.select("station_id", "tz", F.explode(
-        F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(F.array().cast("array<date>"))
-    ).alias("day"))
-    lo, hi = day_epoch_bounds("day", "tz")
-    planned = days.select("station_id", "day", lo.alias("start_ts"), hi.alias("end_ts"))
+    planned = station_days(ranges)
     message = station_request_message(api_key, F.col("station_id"), F.col("start_ts"), F.col("end_ts"),
                                       F.col("start_ts"))
     return planned.withColumn("signature", hmac_sha256_hex(message, secret))

@@ -1,108 +1,138 @@
 """Fetching from the lab and station services as a distributed job.
 
-A request table (one row per request, with its parameters) is spread over partitions and each
-partition calls the service through a transport in ``mapInPandas``.  Every response is landed
-unchanged with its status, so later actions never fetch again and failures stay visible.  The
-transport is injected: ``HttpTransport`` for the real services, ``FolderTransport`` for responses
-already stored as files (replays and tests).
+``fetch`` takes a table with a request in each row and lands every response unchanged, with its status, in
+waves: a wave is written when all its requests are answered.  A fetch that was stopped goes on with the
+requests that have no landed answer, and reading the landed table never calls a service.
+
+How requests are answered is a parameter: ``called`` sends them from the tasks, with retries, and
+``replayed`` looks them up in responses that are stored already.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
-import os
+import hmac
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dustcast.session import path_exists
+
 RESPONSE_FIELDS = [
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
 ]
+WAVES = 8
+# Status of a request that got no answer; its body is the reason.
+NO_ANSWER = 0
+# Answers that may differ on the next try.
+PASSING = [NO_ANSWER, 408, 425, 429, 500, 502, 503, 504]
 
 
-def request_key(params: dict) -> str:
-    """Stable name of a request: SHA-1 of its name-ordered, non-null parameters."""
-    text = "&".join(f"{k}={params[k]}" for k in sorted(params) if params[k] is not None)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()
-
-
-def request_key_column(params: dict) -> "F.Column":
-    """``request_key`` as a Spark expression over columns (same text, same hash)."""
-    parts = [F.when(c.isNotNull(), F.concat(F.lit(f"{k}="), c.cast("string"))) for k, c in sorted(params.items())]
-    return F.sha1(F.concat_ws("&", *parts))
-
-
-class HttpTransport:
-    """GET with query parameters; non-2xx statuses come back as (status, body)."""
+class HttpService:
+    """GET with query parameters; anything but an answer gives the status ``NO_ANSWER``."""
 
     def __init__(self, base_url: str, timeout: float = 30.0, headers: dict | None = None):
         self.base_url = base_url
         self.timeout = timeout
         self.headers = headers or {}
 
+    def url(self, params: dict) -> str:
+        return f"{self.base_url}?{urllib.parse.urlencode({k: v for k, v in params.items() if v is not None})}"
+
     def get(self, params: dict) -> tuple[int, str | None]:
-        query = urllib.parse.urlencode({k: v for k, v in params.items() if v is not None})
-        req = urllib.request.Request(f"{self.base_url}?{query}", headers=self.headers)
+        request = urllib.request.Request(self.url(params), headers=self.headers)
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
+            with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                return response.status, response.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", "replace")
+        except OSError as error:  # also timeouts and refused connections
+            return NO_ANSWER, f"{type(error).__name__}: {error}"
+
+
+class StationService(HttpService):
+    """The weather service: the station is part of the path, and each call is signed with its own time."""
+
+    def __init__(self, base_url: str, api_key: str, secret: str, timeout: float = 30.0):
+        super().__init__(base_url, timeout)
+        self.api_key, self.secret = api_key, secret
+
+    def url(self, params: dict) -> str:
+        signed = {"api-key": self.api_key, "end-timestamp": params["end_ts"], "start-timestamp": params["start_ts"],
+                  "station-id": params["station_id"], "t": int(time.time())}
+        text = "".join(f"{name}{signed[name]}" for name in sorted(signed))
+        signature = hmac.new(self.secret.encode("latin-1"), text.encode("latin-1"), hashlib.sha256).hexdigest()
+        query = {name: value for name, value in signed.items() if name != "station-id"} | {"api-signature": signature}
+        return f"{self.base_url}/{params['station_id']}?{urllib.parse.urlencode(query)}"
+
+
+def called(make_service: Callable[[], object], params: list[str], callers: int = 8, tries: int = 3,
+           pause: float = 1.0) -> Callable[[DataFrame], DataFrame]:
+    """Answers requests by calling the service from ``callers`` tasks; waits twice as long before each new try."""
+    def answer(service, request: dict) -> tuple[int, str | None]:
+        for i in range(tries):
+            try:
+                status, body = service.get(request)
+            except Exception as error:  # a service of the caller's own may fail in any way; the others go on
+                status, body = NO_ANSWER, f"{type(error).__name__}: {error}"
+            if status not in PASSING or i == tries - 1:
+                return status, body
+            time.sleep(pause * 2**i)
+
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        service = make_service()
+        for batch in batches:
+            requests = [{k: None if pd.isna(v) else v for k, v in r.items()} for r in batch[params].to_dict("records")]
+            found = [(*answer(service, r), pd.Timestamp(dt.datetime.now(dt.timezone.utc))) for r in requests]
+            yield batch.assign(**{field.name: [x[i] for x in found] for i, field in enumerate(RESPONSE_FIELDS)})
 
+    return lambda requests: requests.repartition(callers).mapInPandas(answers, T.StructType([*requests.schema.fields, *RESPONSE_FIELDS]))
 
-class FolderTransport:
-    """Serves stored responses from ``<root>/key=<request_key>/part-*`` files, each holding
-    ``{"status": ..., "body": ...}``; only ``key_fields`` name a request.  Unknown requests
-    get a 404."""
 
-    def __init__(self, root: str, key_fields: list[str] | None = None):
-        self.root = root
-        self.key_fields = key_fields
+def replayed(responses: DataFrame, params: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Answers requests from ``responses`` (the parameters, status, body), of which each request has one at most; 404 for others."""
+    stored = responses.select(*[F.col(p).alias(f"__{p}") for p in params], F.lit(True).alias("__found"), "status", "body")
 
-    def get(self, params: dict) -> tuple[int, str | None]:
-        named = {k: params.get(k) for k in self.key_fields} if self.key_fields else params
-        folder = os.path.join(self.root, f"key={request_key(named)}")
-        if not os.path.isdir(folder):
-            return 404, None
-        for name in sorted(os.listdir(folder)):
-            if name.startswith("part-"):
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    stored = json.loads(fh.readline())
-                return int(stored.get("status", 200)), stored.get("body")
-        return 404, None
-
-
-def fetch(requests: DataFrame, param_cols: list[str], make_transport: Callable[[], object],
-          partitions: int | None = None) -> DataFrame:
-    """Call the service once per request row; returns the request columns plus ``status``,
-    ``body`` and ``fetched_at``.  ``partitions`` bounds the number of concurrent callers."""
-    schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = make_transport()
-        for batch in batches:
-            statuses, bodies, times = [], [], []
-            for params in batch[param_cols].to_dict("records"):
-                clean = {k: (None if pd.isna(v) else (v.isoformat() if hasattr(v, "isoformat") else v))
-                         for k, v in params.items()}
-                status, body = transport.get(clean)
-                statuses.append(status)
-                bodies.append(body)
-                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-            yield batch.assign(status=statuses, body=bodies, fetched_at=times)
+    def answers(requests: DataFrame) -> DataFrame:
+        same = [F.col(p).eqNullSafe(F.col(f"__{p}")) for p in params]
+        return requests.join(stored, same, "left").select(
+            *requests.columns, F.when(F.col("__found"), F.col("status")).otherwise(404).cast("int").alias("status"), "body",
+            F.current_timestamp().alias("fetched_at"))
 
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(call, schema)
+    return answers
+
+
+def request_key(params: list[str]) -> Column:
+    """Digest of a request's parameters."""
+    return F.sha2(F.to_json(F.struct(*params)), 256)
+
+
+def fetch(requests: DataFrame, params: list[str], answer: Callable[[DataFrame], DataFrame], landing: str, waves: int = WAVES) -> DataFrame:
+    """Lands the answers to all requests in the folder ``landing`` and returns what has landed there.
+
+    Equal requests are sent once.  Requests that have an answer in ``landing`` are not sent again, unless it was a
+    passing failure; the latest answer to a request counts.  If the job stops, at most the requests of one wave were sent in vain.
+    """
+    spark = requests.sparkSession
+    schema = T.StructType([T.StructField("request", T.StringType()), *requests.schema.fields, *RESPONSE_FIELDS])
+    read = lambda: spark.read.schema(schema).parquet(landing)
+    wanted = requests.withColumn("request", request_key(params)).dropDuplicates(["request"])
+    if path_exists(spark, landing):
+        wanted = wanted.join(read().where(~F.col("status").isin(PASSING)).select("request"), "request", "left_anti")
+    for wave in range(waves):
+        answer(wanted.where(F.crc32("request") % waves == wave)).select(*schema.fieldNames()).write.mode("append").parquet(landing)
+    latest = F.max_by(F.struct(*schema.fieldNames()), "fetched_at").alias("answer")
+    return read().groupBy("request").agg(latest).select("answer.*")
 
 
 def lab_requests(ranges: DataFrame, matrix: str = "308", parameter: str = "PM10") -> DataFrame:
@@ -112,11 +142,6 @@ def lab_requests(ranges: DataFrame, matrix: str = "308", parameter: str = "PM10"
         F.col("fecha_de_inicio"), F.col("fecha_de_fin"))
 
 
-def land(responses: DataFrame, path: str) -> None:
-    """Store fetched responses unchanged, replacing the previous landing."""
-    responses.write.mode("overwrite").parquet(path)
-
-
 def serialise_sensors(windows: DataFrame) -> DataFrame:
     """A station response as the service sends it: ``{"sensors": [...]}`` JSON text."""
     return windows.select("*", F.to_json(F.struct("sensors")).alias("body"))
@@ -128,20 +153,5 @@ def parse_sensors(body):
     return F.from_json(body, T.StructType([T.StructField("sensors", T.ArrayType(SENSOR))])).getField("sensors")
 
 
-def station_requests(plan: DataFrame, api_key: str) -> DataFrame:
-    """Request parameters of planned station windows (see ``plan_station_requests``)."""
-    return plan.select(
-        F.col("station_id"), F.col("day"),
-        F.lit(api_key).alias("api-key"),
-        F.col("station_id").cast("string").alias("station-id"),
-        F.col("start_ts").cast("string").alias("start-timestamp"),
-        F.col("end_ts").cast("string").alias("end-timestamp"),
-        F.col("start_ts").cast("string").alias("t"),
-        F.col("signature").alias("api-signature"),
-    )
-
-
-STATION_KEY_FIELDS = ["station-id", "start-timestamp", "end-timestamp"]
-LAB_KEY_FIELDS = ["fecha_de_inicio", "fecha_de_fin"]
-STATION_PARAM_COLUMNS = ["api-key", "station-id", "start-timestamp", "end-timestamp", "t", "api-signature"]
-LAB_PARAM_COLUMNS = ["parametro_por_matriz", "parametro_nombre", "fecha_de_inicio", "fecha_de_fin"]
+LAB_PARAMETERS = ["parametro_por_matriz", "parametro_nombre", "fecha_de_inicio", "fecha_de_fin"]
+STATION_PARAMETERS = ["station_id", "start_ts", "end_ts"]
