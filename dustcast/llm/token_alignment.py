@@ -91,7 +91,7 @@ class _Parts:
     """Tokens, groups and links of distinct parts of texts, each with a space before it."""
 
     def __init__(self, parts: list[str], t: Tokenizers):
-        a = t.a.encode_ordinary_batch([" " + part for part in parts], num_threads=1)
+        a = [t.a.encode_ordinary(" " + part) for part in parts]
         b = [ids or t.space for ids in t.b.encode(parts, num_threads=1)]  # a last space leaves an empty part
         join = lambda ids: b"".join(map(t.b_bytes.__getitem__, ids))
         self.wrong = np.array([join(ids) != b" " + part.encode() for part, ids in zip(parts, b)], bool)
