@@ -39,7 +39,7 @@ from dustcast.llm.byte_pairs import WORDS, gather
 from dustcast.llm.text import read_table
 from dustcast.session import stored
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 5_000_000
 # Pairs in a compressed piece of a run.
 PIECE = 1 << 14
 # Tokens never cross a space after something else than white space.  Most texts have no other spaces.
