@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustcast.llm.running import running
 from dustcast.llm.text import read_table
 
 # Patterns by kind, the group that holds the value, and the value's least length.
@@ -28,6 +29,9 @@ KINDS = [*STRONG, *WEAK]
 REACH = 400
 
 
+SPAN = "struct<start: int, rank: int, end: int, kind: string>"
+
+
 def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Leftmost non-overlapping matches as an array of (start, rank, end, kind), end exclusive.
 
@@ -38,21 +42,36 @@ def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Colu
     lengths = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("match"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length).alias("value"))
-    none = F.expr("CAST(array() AS array<struct<start: int, rank: int, end: int, kind: string>>)")
 
-    def add(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + x["gap"]
-        end = start + F.coalesce(x["match"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(x["value"] >= least, F.array_append(so_far["spans"], span))
-                        .otherwise(so_far["spans"]).alias("spans"))
+    def place(at: Column, x: Column) -> tuple[Column, Column]:
+        end = at + x["gap"] + F.coalesce(x["match"], F.lit(0))
+        span = F.struct((at + x["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+        return end, F.when(x["value"] >= least, span)
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(lengths, start, add, lambda x: x["spans"])).otherwise(none)
+    placed = F.filter(running(lengths, F.lit(0), place, SPAN), lambda span: span.isNotNull())
+    return F.when(text.rlike(pattern), placed).otherwise(F.expr(f"CAST(array() AS array<{SPAN}>)"))
 
 
-def _near(part: Column, others: Column, reach: int) -> Column:
-    return F.exists(others, lambda other: F.abs(other["start"] - part["start"]) <= reach)
+def linked(parts: Column, reach: int) -> Column:
+    """The weak candidates among ``parts`` (sorted spans) that lie near what completes them.
+
+    One pass forwards and one backwards carry the places of the last access identifier and the last
+    secret, so that each part is compared with its nearest ones only.
+    """
+    def near(last: Column, x: Column) -> tuple[Column, Column]:
+        span = x["span"]
+        access = F.when(span["kind"] == "access", span["start"]).otherwise(last["access"])
+        secret = F.when(span["kind"].isin("assign", "key"), span["start"]).otherwise(last["secret"])
+        close = lambda place: F.coalesce(F.abs(span["start"] - place) <= reach, F.lit(False))
+        return (F.struct(access.alias("access"), secret.alias("secret")),
+                F.struct(span.alias("span"), (x["access"] | close(access)).alias("access"), (x["secret"] | close(secret)).alias("secret")))
+
+    nothing = F.expr("CAST(struct(null, null) AS struct<access: int, secret: int>)")
+    seen = F.transform(parts, lambda span: F.struct(span.alias("span"), F.lit(False).alias("access"), F.lit(False).alias("secret")))
+    for _ in range(2):
+        seen = F.reverse(running(seen, nothing, near, f"struct<span: {SPAN}, access: boolean, secret: boolean>"))
+    complete = F.filter(seen, lambda x: x["access"] & ((x["span"]["kind"] == "key") | ((x["span"]["kind"] == "endpoint") & x["secret"])))
+    return F.transform(complete, lambda x: x["span"])
 
 
 def find_secrets(docs: DataFrame, text: Column, reach: int = REACH) -> DataFrame:
@@ -64,12 +83,11 @@ def find_secrets(docs: DataFrame, text: Column, reach: int = REACH) -> DataFrame
     """
     text = F.coalesce(text, F.lit(""))
     found = docs.select("*", *[spans(text, kind, *rule).alias(f"found_{kind}") for kind, rule in (STRONG | WEAK).items()])
-    access, assigned, keys = F.col("found_access"), F.col("found_assign"), F.col("found_key")
-    linked_keys = F.filter(keys, lambda x: _near(x, access, reach))
-    linked_endpoints = F.filter("found_endpoint", lambda x: _near(x, access, reach)
-                                & (_near(x, assigned, reach) | _near(x, keys, reach)))
+    weak = F.concat(*[f"found_{kind}" for kind in WEAK])
+    possible = (F.size(weak) > 0) & (F.size("found_access") > 0)
+    parts = F.sort_array(F.concat(*[f"found_{kind}" for kind in KINDS]))
     return (found.withColumn("strong", F.sort_array(F.concat(*[f"found_{kind}" for kind in STRONG])))
-            .withColumn("linked", F.sort_array(F.concat(linked_keys, linked_endpoints)))
+            .withColumn("linked", F.when(possible, linked(parts, reach)).otherwise(F.slice(weak, 1, 0)))
             .drop(*[f"found_{kind}" for kind in KINDS]))
 
 

@@ -156,6 +156,27 @@ def test_weak_credentials_need_their_other_parts(spark):
                      7: [("access", access), ("key", key), ("endpoint", url)]}
 
 
+def test_secret_places_equal_a_scan_of_each_text(spark):
+    # made-up credentials: many in one text, next to odd characters, some too short to count
+    draw = random.Random(5)
+    pieces = ["token=abcdefghijkl", "password: 'short'", "API_KEY = \"ABCDEFGH12345678\"", "AKIA" + "B2" * 8, "AKIASHORT", "0123456789abcdef" * 2,
+              "k" * 40, "https://example.org/a", "𝄞é", "word " * 50]
+    texts = {i: " ".join(draw.choices(pieces, k=n)) for i, n in enumerate([0, 1, 7, 499, 500, 501, 1500])}
+    rules = secrets.STRONG | secrets.WEAK
+
+    def expected(text):
+        found = {kind: [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+                 for kind, (pattern, group, least) in rules.items()}
+        near = lambda part, kinds: any(abs(part[0] - other[0]) <= secrets.REACH for kind in kinds for other in found[kind])
+        weak = [x for x in found["key"] if near(x, ["access"])]
+        weak += [x for x in found["endpoint"] if near(x, ["access"]) and near(x, ["assign", "key"])]
+        return sorted(x for kind in secrets.STRONG for x in found[kind]), sorted(weak)
+
+    for r in secrets.find_secrets(documents(spark, texts), F.col("text")).collect():
+        places = [sorted((s.start, s.kind, s.end) for s in found) for found in (r.strong, r.linked)]
+        assert tuple(places) == expected(texts[r.doc_id])
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     results = [minhash.link_similar(none), substring_dedup.remove_repeated_passages(none), line_dedup.remove_repeated_lines(none),
