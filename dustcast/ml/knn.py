@@ -9,8 +9,9 @@ than ``w`` in some coordinate, so a best candidate within distance ``w`` is the
 neighbour.  Rows without such a certified answer move on to a grid twice as coarse; the last
 grid covers the whole data range, so every row is answered exactly.
 
-``approximate=True`` accepts the best candidate of the first grid that offers one, skipping
-the certification, which saves the later rounds at the price of a bounded search.
+``approximate=True`` also accepts a candidate up to ``SLACK`` times the cell width away.  A nearer
+vector outside the block would still be more than one width away, so no row's distance exceeds
+the exact one by more than that factor.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from dustcast.session import cut_lineage
 
 START_WIDTH = 2.0
 GROWTH = 2.0
+SLACK = 1.1
 
 
 def distinct_train_vectors(train: DataFrame, features=FEATURES, key: str = "sample_id",
@@ -75,9 +77,10 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features=FEATURES, app
     for width in widths:
         best = _round(pending, vectors, features, width)
         # the last grid's adjacent cells hold every train vector, so its best is exact as it is
-        certain = approximate or width == widths[-1]
+        certain = width == widths[-1]
+        trusted = width * (SLACK if approximate else 1.0)
         # each round is checkpointed, so plans stay the same size however many rounds run
-        done = cut_lineage(best if certain else best.where(F.col("d2") <= F.lit(width * width)))
+        done = cut_lineage(best if certain else best.where(F.col("d2") <= F.lit(trusted * trusted)))
         answered.append(done)
         pending = cut_lineage(pending.join(done.select("sample_id"), "sample_id", "left_anti"))
         if pending.isEmpty():
@@ -95,7 +98,7 @@ def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_knn_classify(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``knn_classify`` but accepting the best candidate of the first grid that has one."""
+    """As ``knn_classify``, but a neighbour may be up to a tenth farther away than the nearest."""
     rows = cut_dataset(spark, folder)
     return nearest_neighbours(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
                               approximate=True)

@@ -7,18 +7,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dustcast.functions.signing import hmac_sha256_hex, station_request_message
 from dustcast.functions.timeparse import day_epoch_bounds
 from dustcast.operators.dedup import DEDUP_READINGS_SQL, dedup_readings, latest_per_key
 from dustcast.operators.ids import consecutive_ids
+from dustcast.session import scratch_path
 from dustcast.sources import archive, lab, station_api
-from dustcast.sources.tables import Tables
+from dustcast.sources.snapshots import SnapshotTable
+from dustcast.sources.tables import SCHEMAS, Tables
 
 AS_OF = dt.date(2024, 1, 1)
 API_START = dt.date(2022, 11, 13)
 MEASURES = ["temp_out", "hum_out", "rainfall_mm", "wind_speed_avg", "wind_speed_hi"]
 READINGS_TABLE_COLUMNS = ["reading_id", "station_id", "date_time", *MEASURES, "source"]
+READINGS_TABLE_SCHEMA = T.StructType([SCHEMAS["weather_readings"][name] for name in READINGS_TABLE_COLUMNS])
 
 
 # ---- lab service ---------------------------------------------------------------------------
@@ -155,10 +159,15 @@ def rebuild_rows(archive_rows: DataFrame, windows: DataFrame, stations: DataFram
     return consecutive_ids(rows, ["station_id", "date_time"], id_col="reading_id").select(*READINGS_TABLE_COLUMNS)
 
 
-def rebuild_weather_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings rebuilt from both sources with fresh consecutive ids."""
+def rebuild_weather_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The readings table under ``table``, its whole content replaced by readings rebuilt from both sources.
+
+    Readers see the old content until all new rows are stored, so a failed rebuild changes nothing.
+    """
     t = Tables(spark, folder)
-    return rebuild_rows(t.archive_rows, t.station_windows, t.stations)
+    readings = SnapshotTable(spark, table or scratch_path(spark, "readings"), READINGS_TABLE_SCHEMA)
+    readings.replace(rebuild_rows(t.archive_rows, t.station_windows, t.stations))
+    return readings.read()
 
 
 # ---- DuckDB statements of the same results ----------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dustcast.functions.labels import FEATURES
 from dustcast.functions.numbers import number
 from dustcast.ml import models, tuning
-from dustcast.ml.knn import nearest_neighbours
+from dustcast.ml.knn import approx_knn_classify, knn_classify, nearest_neighbours
 
 
 def test_only_plain_numbers_are_read(spark):
@@ -41,3 +41,9 @@ def test_validated_and_boosted_trees_find_one_threshold_too(spark, monkeypatch):
     assert all(r.accuracy > 0.999 for r in tuning.cross_validate(spark, "", 2).where("fold is not null").collect())
     boosted = models.boosted_trees(spark, "", rounds=1).join(rows, "sample_id")
     assert boosted.where("prediction != target").count() == 0
+
+
+def test_approximate_neighbours_are_at_most_a_tenth_farther(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    exact, near = ({r.sample_id: r.distance for r in query(spark, folder).collect()} for query in (knn_classify, approx_knn_classify))
+    assert exact.keys() == near.keys() and all(exact[i] - 1e-9 <= near[i] <= 1.1 * exact[i] + 1e-9 for i in exact)

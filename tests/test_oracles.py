@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dustcast.plans import backfill, ingest, readings, reports, sample_store, samples, training
+from dustcast.plans import backfill, ingest, readings, reports, sample_history, sample_store, samples, training, upkeep, weather_context
 from dustcast.operators.rollup import DAILY_ROLLUP_SQL
 from tests.oracle import duck, mismatches, spark_frame
 
@@ -56,6 +56,13 @@ CASES.update({
     "merge_lab_results": (sample_store.merge_lab_results, sample_store.MERGE_LAB_RESULTS_SQL, ["sample_id"]),
     "backfill_sample_weather": (backfill.backfill_sample_weather, backfill.BACKFILL_SAMPLE_WEATHER_SQL, ["sample_id"]),
     "rebuild_weather_table": (ingest.rebuild_weather_table, ingest.REBUILD_WEATHER_TABLE_SQL, ["station_id", "date_time"]),
+    "plan_missed_windows": (upkeep.plan_missed_windows, upkeep.PLAN_MISSED_WINDOWS_SQL, ["station_id", "day"]),
+    "repair_readings": (upkeep.repair_readings, upkeep.REPAIR_READINGS_SQL, ["station_id", "date_time"]),
+    "reconcile_weather_sources": (upkeep.reconcile_weather_sources, upkeep.RECONCILE_WEATHER_SOURCES_SQL, ["station_id", "source"]),
+    "sample_history": (sample_history.sample_history, sample_history.SAMPLE_HISTORY_SQL, ["sample_id", "version"]),
+    "training_table_with_history": (weather_context.training_table_with_history, weather_context.TRAINING_TABLE_WITH_HISTORY_SQL,
+                                    ["sample_id"]),
+    "weather_drift_by_month": (weather_context.weather_drift_by_month, weather_context.WEATHER_DRIFT_BY_MONTH_SQL, ["month", "feature"]),
 })
 
 
