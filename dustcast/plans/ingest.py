@@ -3,6 +3,7 @@ the incremental catch-up and the full rebuild of the readings table."""
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from dustcast.functions.signing import hmac_sha256_hex, station_request_message
 from dustcast.functions.timeparse import day_epoch_bounds
 from dustcast.operators.dedup import DEDUP_READINGS_SQL, dedup_readings, latest_per_key
 from dustcast.operators.ids import consecutive_ids
-from dustcast.session import scratch_path
+from dustcast.session import scratch_path, stored as write_and_read
 from dustcast.sources import archive, lab, station_api
 from dustcast.sources.snapshots import SnapshotTable
 from dustcast.sources.tables import SCHEMAS, Tables
@@ -114,9 +115,16 @@ def plan_station_requests(spark: SparkSession, folder: str, as_of: dt.date = AS_
 def catch_up_rows(stored: DataFrame, windows: DataFrame, stations: DataFrame, as_of: dt.date = AS_OF,
                   start: dt.date = API_START) -> DataFrame:
     """API readings from each station's last stored day (or ``start``) through the day before
-    ``as_of`` that are not stored yet.  Re-running after appending them yields nothing."""
-    incoming = station_api.ingest(windows, stations)
-    ranges = _fetch_range(stations, stored, start, as_of).drop("tz")
+    ``as_of`` that are not stored yet.  Re-running after appending them yields nothing.
+
+    The earliest of those days is looked up first, so that both scans skip what lies before it.
+    """
+    ranges = write_and_read(_fetch_range(stations, stored, start, as_of).drop("tz"), "fetch-ranges")
+    earliest = ranges.agg(F.min("lo")).first()[0] or start
+    stored = stored.where(F.col("date_time") >= F.lit(earliest).cast("timestamp_ntz"))
+    # a window lasts a day and time zones differ by about one
+    since = calendar.timegm((earliest - dt.timedelta(days=3)).timetuple())
+    incoming = station_api.ingest(windows.where(F.col("start_ts") >= since), stations)
     day = F.to_date("date_time")
     wanted = incoming.join(ranges, "station_id").where((day >= F.col("lo")) & (day <= F.col("hi")))
     # two instants of an autumn clock change share a wall time: the later one stays

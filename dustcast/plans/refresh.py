@@ -23,6 +23,7 @@ from dustcast.operators.ids import consecutive_ids
 from dustcast.plans.ingest import AS_OF, MEASURES
 from dustcast.plans.publish import score_days, write_json, write_scores
 from dustcast.plans.training import training_rows, write_training_table
+from dustcast.plans.upkeep import missed_windows
 from dustcast.session import path_exists, scratch_path, stored
 from dustcast.sources import archive, lab, station_api
 from dustcast.sources.tables import SCHEMAS, Tables, table_path
@@ -88,6 +89,12 @@ def merge_readings(t: LakeTables, cutoff: dt.date = archive.API_CUTOFF) -> None:
     t.append("weather_readings", consecutive_ids(rows, keys, id_col="reading_id", start=top + 1))
 
 
+def report_windows(t: LakeTables, as_of: dt.date) -> None:
+    """Stores the outcome of every station request, and the station-days to request again."""
+    station_api.window_status(t.station_windows).write.mode("overwrite").parquet(f"{t.lake}/tables/window_status")
+    missed_windows(t.stations, t.station_windows, as_of=as_of).write.mode("overwrite").parquet(f"{t.lake}/tables/missed_windows")
+
+
 def run(spark: SparkSession, folder: str, lake: str, as_of: dt.date = AS_OF, max_depth: int = 12,
         features: str = "sqrt") -> DataFrame:
     """Runs every stage; returns one row per stage with its rows and, for the model, the accuracy
@@ -96,6 +103,7 @@ def run(spark: SparkSession, folder: str, lake: str, as_of: dt.date = AS_OF, max
     t = LakeTables(spark, folder, lake)
     merge_samples(t)
     merge_readings(t)
+    report_windows(t, as_of)
     counts = [("dust_samples", t.dust_samples.count()), ("weather_readings", t.weather_readings.count())]
 
     rows = stored(training_rows(t), "training-rows")

@@ -18,6 +18,11 @@ def test_second_daily_run_adds_no_rows(spark, data_dir, scratch):
     assert first == second
     assert first["weather_readings"].rows >= read_table(spark, folder, "weather_readings").count()
     assert 0.5 < first["accuracy_test"].accuracy <= 1 and first["accuracy_train"].rows > first["accuracy_test"].rows
+    status = spark.read.parquet(f"{lake}/tables/window_status")
+    windows = read_table(spark, folder, "station_windows")
+    assert status.count() == windows.count()
+    assert status.where("state = 'failed'").count() == windows.where("status <> 200").count()
+    assert spark.read.parquet(f"{lake}/tables/missed_windows").count() > 0
     scores = spark.read.parquet(f"{lake}/scores")
     assert scores.count() > 0 and scores.where("prediction not in (0, 1)").count() == 0
 
