@@ -64,7 +64,7 @@ def unsampled_days(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
 
 def score_days(model, t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     """The model's prediction for every site-day in [start, end] without a sample."""
-    return M.scored(model, assemble(unsampled_days(t, start, end))).select("sitio", "day", "prediction", "p1")
+    return M.scored(model, M.spread(assemble(unsampled_days(t, start, end)))).select("sitio", "day", "prediction", "p1")
 
 
 def score_unsampled_days(spark: SparkSession, folder: str, start: dt.date = dt.date(2023, 12, 1),
