@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustcast.llm.membership import key_bitmap, probably_in
+from dustcast.operators.membership import key_bitmap, probably_in
 from dustcast.llm.text import one_spaced, read_table
 from dustcast.session import stored
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustcast.llm.membership import join_few, key_bitmap, probably_in
+from dustcast.operators.membership import join_few, key_bitmap, probably_in
 from dustcast.llm.text import read_table
 from dustcast.session import stored
 

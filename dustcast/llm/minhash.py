@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from dustcast.llm.cells import in_cells, runs
 from dustcast.llm.components import components
-from dustcast.llm.membership import key_bitmap, probably_in
+from dustcast.operators.membership import key_bitmap, probably_in
 from dustcast.llm.shingles import mix, shingle_sets, text_batches
 from dustcast.llm.text import read_table
 from dustcast.session import stored

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustcast.llm.cells import in_cells, runs
-from dustcast.llm.membership import join_few, key_bitmap, probably_in
+from dustcast.operators.membership import join_few, key_bitmap, probably_in
 from dustcast.llm.shingles import mix, powers, shingle_hashes, text_batches, word_hashes
 from dustcast.llm.suffix_automaton import SuffixAutomaton
 from dustcast.llm.text import read_table

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustcast.llm.membership import key_bitmap, probably_in
+from dustcast.operators.membership import key_bitmap, probably_in
 from dustcast.llm.text import read_table
 from dustcast.session import stored
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustcast.operators.dedup import DEDUP_READINGS_SQL, dedup_readings
+from dustcast.operators.dedup import DEDUP_READINGS_SQL, latest_per_key
 
 DAILY_COLUMNS = ["station_id", "day", "temp_out", "hum_out", "rainfall_mm", "wind_speed_avg",
                  "wind_speed_hi", "n_readings"]
@@ -16,16 +16,16 @@ def daily_rollup(readings: DataFrame, deduplicate: bool = True) -> DataFrame:
     total rain, highest gust (each over non-null values, null when there are none; a day of
     only null rain stays null rather than 0) and the number of readings.
 
-    Partial aggregation runs before the shuffle, so only one buffer per station-day and task
-    crosses the network.
+    Readings are shuffled once, by station and day: versions of a reading lie in the same day, so neither
+    the deduplication nor the means move them again, nor does a join on station and day.
     """
     measures = ["temp_out", "hum_out", "rainfall_mm", "wind_speed_avg", "wind_speed_hi"]
+    rows = readings.withColumn("day", F.to_date("date_time"))
     if deduplicate:  # only what the deduplication and the means need is read
-        rows = dedup_readings(readings.select("station_id", "date_time", *measures, "ingested_at", "reading_id"))
-    else:
-        rows = readings
+        rows = rows.select("station_id", "day", "date_time", *measures, "ingested_at", "reading_id").repartition("station_id", "day")
+        rows = latest_per_key(rows, ["station_id", "day", "date_time"], ["ingested_at", "reading_id"])
     return (
-        rows.groupBy("station_id", F.to_date("date_time").alias("day"))
+        rows.groupBy("station_id", "day")
         .agg(
             F.avg("temp_out").alias("temp_out"),
             F.avg("hum_out").alias("hum_out"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dustcast.functions.names import NORMALIZE_SITE_SQL, normalize_site
 from dustcast.operators.dedup import CURRENT_SAMPLES_SQL, current_samples
+from dustcast.operators.membership import key_bitmap, probably_in
 from dustcast.operators.rollup import DAILY_ROLLUP_SQL, daily_rollup
 from dustcast.sources.tables import Tables
 
@@ -57,13 +58,11 @@ def matched_samples(samples: DataFrame, sites: DataFrame, how: str = "inner") ->
 
 
 def daily_weather_for(readings: DataFrame, keys: DataFrame) -> DataFrame:
-    """Daily rollup restricted to the (station_id, day) pairs in ``keys``."""
-    wanted = keys.select("station_id", "day").where(F.col("station_id").isNotNull()).distinct()
-    needed = readings.join(
-        wanted, (readings.station_id == wanted.station_id) & (F.to_date(readings.date_time) == wanted.day),
-        "left_semi",
-    )
-    return daily_rollup(needed)
+    """Daily rollup of the (station_id, day) pairs in ``keys``, and of a few more: readings of other days are left out
+    where they are read, by a bitmap, so that a join has to follow."""
+    pair = F.xxhash64("station_id", "day")
+    wanted = keys.where(F.col("station_id").isNotNull())
+    return daily_rollup(probably_in(readings.withColumn("day", F.to_date("date_time")), pair, key_bitmap(wanted, pair)))
 
 
 def with_weather(matched: DataFrame, readings: DataFrame, how: str = "inner") -> DataFrame:

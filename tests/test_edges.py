@@ -18,6 +18,7 @@ from dustcast.operators.fill import forward_fill_sentinels
 from dustcast.operators.ids import consecutive_ids
 from dustcast.operators.rollup import daily_rollup
 from dustcast.operators.stats import least_squares, pearson_pairs
+from dustcast.sources.tables import read_table
 
 
 def test_label_is_inclusive_and_rejects_missing(spark):
@@ -80,6 +81,11 @@ def test_null_rain_day_sums_to_null(spark):
     assert got.rainfall_mm is None and got.n_readings == 2 and got.temp_out == 3.0 and got.wind_speed_hi == 9
 
 
+def test_readings_are_shuffled_once_for_daily_weather(spark, data_dir):
+    daily = daily_rollup(read_table(spark, str(data_dir / "odd"), "weather_readings"))
+    assert daily._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_constant_column_gives_null_statistics(spark):
     df = spark.createDataFrame([("a", 1.0, 0.0), ("a", 2.0, 0.0), ("a", 4.0, 0.0)], "g string, y double, x double")
     r = pearson_pairs(df, ["x"], ["y"], ["g"]).first()
