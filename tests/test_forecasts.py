@@ -86,3 +86,11 @@ def test_nearest_station_across_the_date_line_and_far_away(spark):
                                     "station_id long, latitude double, longitude double, day date")
     got = {(r.site_id, r.station_id) for r in backfill.nearest_stations(sites, weather).collect()}
     assert got == {(1, 6), (2, 9)}
+
+
+def test_the_first_grid_is_finer_where_stations_are_dense(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, 10 + i / 100, 20 + j / 100) for i in range(40) for j in range(40)]  # about a kilometre apart
+    places = spark.createDataFrame(rows, "day date, latitude double, longitude double")
+    assert backfill.first_edge(places) < 2
+    assert backfill.first_edge(places.limit(1)) == max(backfill.FIRST_EDGES_KM)
