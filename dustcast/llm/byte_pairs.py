@@ -18,9 +18,9 @@ import base64
 import json
 import os
 import re
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A word always starts at a space before something else than white space, and at any other unless that is
 # in the midst of white space, which few texts have.
 CUT, AMIDST = regex.compile(r" (?=\S)"), re.compile(r"\s (?:\s|$)")
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 4_000_000
+# A word's place in a block is one number: the block's, which is made of its task's and a count, and the place in so many bits.
+COUNT_BITS, PLACE_BITS = 15, 28
+# Places of words that a task gathers by block before it passes them on.
+PLACES_TOGETHER = 4_000_000
 # In an expression a token is the character whose code point is the token's number, so these have to be characters.
 MOST_TOKENS = 0xD800
 NONE, DETOUR = "\uffff", 0xE000
@@ -95,9 +100,23 @@ def fold_word(word: Column, ranks: dict[bytes, int]) -> Column:
     return F.when(F.octet_length(word) < 2, single).otherwise(folded)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: their lowest bytes first, then the next, as the higher ones are mostly alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpack(packed: list[bytes], kind: str) -> np.ndarray:
+    """The numbers of several packed lists in a row."""
+    size = np.dtype(kind).itemsize
+    lists = [np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T.tobytes() for p in packed]
+    return np.frombuffer(b"".join(lists), kind)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each block of texts: their ids, the distinct words, and for each text its words' places among them."""
 
+    numbers = count(TaskContext.get().partitionId() << COUNT_BITS)
+
     def block(ids: list[pa.Array], texts: list[str]) -> pa.RecordBatch:
         # what lies between cuts repeats, so it is looked up; the first part of a text has no space before it
         parts: dict[str | tuple[str], int] = defaultdict(lambda: len(parts))
@@ -113,12 +132,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends.append(len(places))
         of_text, per_part = gather(np.array(places, np.int32), np.array(ends), np.array(taken, np.int64))
         counts = np.add.reduceat(per_part, np.cumsum([0, *n_parts[:-1]])).astype(np.int32)
-        packed = [compress(of_text.tobytes()), compress(counts.tobytes())]
+        packed = [pack(of_text), pack(counts)]
         rows = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays(ids))
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), rows, pa.array([list(words)], pa.list_(pa.string())),
+        return pa.RecordBatch.from_arrays([pa.array([next(numbers)]), rows, pa.array([list(words)], pa.list_(pa.string())),
                                            *(pa.array([x], pa.binary()) for x in packed)], ["block", "ids", "words", "places", "counts"])
 
-    compress = zstandard.ZstdCompressor(1).compress
     ids, texts, size = [], [], 0
     for batch in batches:
         for i, text in enumerate(batch.column(1).to_pylist()):
@@ -139,13 +157,39 @@ def gather(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.
     return values[np.repeat(ends[which] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)], lengths
 
 
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of words with their places, gathered by block, so that a block gets a few rows instead of one a word."""
+
+    def gathered(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "<u2")
+        ends = np.cumsum([0, *pc.binary_length(table["tokens"]).to_numpy() // 2])
+        at = pc.list_flatten(table["places"]).to_numpy()
+        order = np.argsort(at)
+        at, word = at[order], np.repeat(np.arange(len(table)), pc.list_value_length(table["places"]).to_numpy())[order]
+        of, first = np.unique(at >> PLACE_BITS, return_index=True)
+        for block, start, end in zip(of.tolist(), first, [*first[1:], len(at)]):
+            numbers, lengths = gather(tokens, ends, word[start:end])
+            places = (at[start:end] & ((1 << PLACE_BITS) - 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([pack(x)]) for x in (places, lengths.astype(np.int32), numbers))],
+                                             ["of", "places", "lengths", "tokens"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(pc.list_flatten(batch["places"]))
+        if size >= PLACES_TOGETHER:
+            yield from gathered(held)
+            held, size = [], 0
+    if size:
+        yield from gathered(held)
+
+
 def _texts(words: pa.Table, blocks: pa.Table) -> pa.Table:
     """The tokens of each text of a block, from those of its distinct words."""
-    words, unpack = words.sort_by("place"), zstandard.ZstdDecompressor().decompress
-    tokens = b"".join(words["tokens"].to_pylist())
-    ends = np.cumsum([0, *pc.binary_length(words["tokens"]).to_numpy() // 2])
-    places, counts = (np.frombuffer(unpack(blocks[c][0].as_py()), np.int32) for c in ("places", "counts"))
-    numbers, lengths = gather(np.frombuffer(tokens, "<u2").astype("<u4"), ends, places)
+    of_word, lengths, tokens = (unpack(words[c].to_pylist(), kind) for c, kind in (("places", "<i4"), ("lengths", "<i4"), ("tokens", "<u2")))
+    places, counts = (unpack(blocks[c].to_pylist(), "<i4") for c in ("places", "counts"))
+    numbers, lengths = gather(tokens.astype("<u4"), np.cumsum([0, *lengths]), np.argsort(of_word)[places])
     bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
     texts = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds * 4), pa.py_buffer(numbers)])
     return pa.Table.from_arrays([blocks["ids"].combine_chunks().flatten(), texts.cast(pa.binary())], ["id", "ids"])
@@ -155,14 +199,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id") ->
     """(id, ids) for each row of ``docs``: the numbers of its text's tokens, 4 bytes each, lowest byte first."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    blocks = stored(texts.mapInArrow(_blocks, f"block string, ids array<{kind}>, words array<string>, places binary, counts binary"),
+    blocks = stored(texts.mapInArrow(_blocks, f"block long, ids array<{kind}>, words array<string>, places binary, counts binary"),
                     "text-blocks")
     listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    # few bytes, but much work: dealt to as many tasks as a shuffle has
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = stored(listed.select("word").distinct().repartition(tasks)
-                    .select("word", F.encode(fold_word(F.col("word"), ranks), "UTF-16LE").alias("tokens")), "word-tokens")
-    words = listed.join(folded, "word").select(F.col("block").alias("of"), "place", "tokens")
+    places = F.collect_list(F.shiftleft("block", PLACE_BITS) + F.col("place")).alias("places")
+    folded = listed.groupBy("word").agg(places).select("places", F.encode(fold_word(F.col("word"), ranks), "UTF-16LE").alias("tokens"))
+    words = folded.mapInArrow(_by_block, "of long, places binary, lengths binary, tokens binary")
     texts = words.groupBy("of").cogroup(blocks.drop("words").groupBy("block")).applyInArrow(_texts, f"id {kind}, ids binary")
     return texts.withColumnRenamed("id", id_col)
 

@@ -9,6 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 import tiktoken
+import zstandard
 
 from dustcast.llm import byte_pairs, token_alignment, whitening
 from tests.llm.rows import documents, odd_texts
@@ -44,6 +45,14 @@ def test_byte_pairs_are_those_of_the_library(spark, tokenizers):
     assert byte_pairs.encode(docs.limit(0), ranks).count() == 0
 
 
+def test_places_of_words_take_few_bytes():
+    places = (np.random.default_rng(3).zipf(1.3, 200_000) % 60_000).astype(np.int32)
+    packed = byte_pairs.pack(places)
+    assert (byte_pairs.unpack([packed, packed], "<i4") == np.tile(places, 2)).all()
+    assert len(packed) < 0.9 * len(zstandard.compress(places.tobytes(), 1))
+    assert len(byte_pairs.unpack([byte_pairs.pack(places[:0])], "<i4")) == 0 == len(byte_pairs.unpack([], "<i4"))
+
+
 def aligned_by_hand(texts: dict, t: token_alignment.Tokenizers) -> dict:
     """Figures of each text from a walk over its tokens."""
     links, found = {}, {}
